@@ -141,11 +141,15 @@ def window_sample_lists(samples: DataFrame, size: str = "1 hour", measures=MEASU
     return grouped.select(
         "key",
         "window_start",
-        F.transform("_rows", lambda r: r["seq"]).alias("seqs"),
-        *[F.transform("_rows", lambda r, m=m: r[m]).alias(f"{m}_values") for m in measures],
+        _field_list("_rows", "seq").alias("seqs"),
+        *[_field_list("_rows", m).alias(f"{m}_values") for m in measures],
     )
 
 
+def _field_list(rows: str, field: str) -> Column:
+    return F.transform(rows, lambda r: r[field])
+
+
 def last_labels(samples: DataFrame, size: str = "1 hour") -> DataFrame:
     """Labels of the last sample to arrive (largest ``seq``) per key and window.
 
