@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from tickwise.plans import alerts, changelog, messages, reports, snapshots, statistics
+from tickwise.plans import alerts, changelog, messages, reports, snapshots, statistics, streams
 
 
 @dataclass(frozen=True)
@@ -88,4 +88,13 @@ JOBS: dict[str, Job] = {
     "spike_counts_daily": _job(alerts.spike_counts_daily, "day", "market", "metric"),
     "notice_validation": _job(alerts.notice_validation, "notice_id"),
     "notification_latency_hourly": _job(alerts.notification_latency_hourly, "hour_start"),
+    # continuous jobs
+    "hourly_statistics_stream": _job(streams.hourly_statistics_stream, "key", "window_start"),
+    "late_data_policy": _job(streams.late_data_policy, "key", "window_start"),
+    "message_statistics_stream": _job(streams.message_statistics_stream, "key", "window_start"),
+    "snapshot_ingest_stream": _job(streams.snapshot_ingest_stream, "snapshot_id", "key"),
+    "snapshot_statistics_stream": _job(streams.snapshot_statistics_stream, "key", "window_start"),
+    "statistics_upsert_stream": _job(streams.statistics_upsert_stream, "key", "window_start"),
+    "spike_alerts_stream": _job(streams.spike_alerts_stream, "seq", "metric"),
+    "notification_digest_stream": _job(streams.notification_digest_stream, "window_start"),
 }

@@ -94,7 +94,7 @@ def read_table_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if os.path.isfile(path):
-        # A single landed file: its folder is the base so no partition
-        # columns are inferred from the path.
-        reader = reader.option("basePath", os.path.dirname(path))
+        # The file stream source treats a plain path as a folder; a glob that
+        # matches only this file reads it as the one landed file.
+        path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
