@@ -32,10 +32,13 @@ def key_instrument(key: Column | str) -> Column:
 
 
 def key_is_valid(key: Column | str) -> Column:
-    """True when market and instrument are both non-empty; false for null keys."""
-    market = key_market(key)
-    instrument = key_instrument(key)
-    return F.coalesce(
-        (market != F.lit("")) & instrument.isNotNull() & (instrument != F.lit("")),
-        F.lit(False),
-    )
+    """True when market and instrument are both non-empty; false for null keys.
+
+    Both parts are non-empty exactly when the first ``:`` is not the first
+    character and the character after it exists and is not ``:``; testing
+    that with ``instr`` and ``substring`` avoids splitting every row.
+    """
+    k = _as_col(key)
+    colon = F.instr(k, ":")
+    after = F.substring(k, colon + 1, F.lit(1))
+    return F.coalesce((colon > 1) & (after != F.lit("")) & (after != F.lit(":")), F.lit(False))

@@ -25,6 +25,7 @@ from tickwise.functions.codecs import (
     to_json_keep_nulls,
 )
 from tickwise.functions.keys import key_instrument, key_is_valid, key_market
+from tickwise.functions.time import window_start
 from tickwise.operators.scans import with_prior_max
 
 STAT_FIELDS = ("count", "min", "max", "mean", "stddev")
@@ -182,7 +183,7 @@ def count_regressions(revisions: DataFrame, chunk_size: str = "1 hour") -> DataF
         by=["key", "window_start"],
         order=["emitted_at", "partition", "offset"],
         value="price_count",
-        chunk=F.window("emitted_at", chunk_size).start,
+        chunk=window_start("emitted_at", chunk_size),
         out="prior_max_count",
     )
     return scanned.where(F.col("price_count") < F.col("prior_max_count")).select(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickwise import MEASURES
 from tickwise.functions.exact import frac_part, mean_as_double, whole_part
 from tickwise.functions.keys import key_instrument, key_market
-from tickwise.functions.time import with_window
+from tickwise.functions.time import window_start, with_window
 from tickwise.functions.stats import (
     measure_aggregates,
     measure_outputs,
@@ -204,7 +204,7 @@ def revision_replay(
     """
     base = samples.select(
         "key",
-        F.window("ts", size).start.alias("window_start"),
+        window_start("ts", size).alias("window_start"),
         "seq",
         *measures,
     ).withColumn("_chunk", F.floor(F.col("seq") / F.lit(chunk)))

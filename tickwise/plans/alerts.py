@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.codecs import to_json_keep_nulls
 from tickwise.functions.exact import exceeds_multiple_of
+from tickwise.functions.time import window_start
 from tickwise.operators import alerts as A
 from tickwise.operators import changelog as C
 from tickwise.operators import messages as M
@@ -94,7 +95,7 @@ def changelog_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
         .select("key", F.col("window_start").alias("baseline_start"), *[F.col(f"_b.{c}").alias(c) for c in exact])
     )
     joined = samples.withColumn(
-        "baseline_start", F.window("ts", "1 hour").start - F.expr("INTERVAL 1 hour")
+        "baseline_start", window_start("ts", "1 hour") - F.expr("INTERVAL 1 hour")
     ).join(baselines, ["key", "baseline_start"])
     candidates = F.array(
         *[
