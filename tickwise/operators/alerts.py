@@ -56,7 +56,7 @@ def previous_hour_baseline(counted: DataFrame, size: str = "1 hour") -> DataFram
     joined = with_baseline(counted, size)
     return joined.select(
         "seq", "key", "ts", *MEASURES, "baseline_start", *baseline_columns()
-    ).dropDuplicates(["seq"])
+    ).distinct()
 
 
 def spike_alerts(counted: DataFrame, factor: int = 3, size: str = "1 hour") -> DataFrame:
@@ -78,12 +78,13 @@ def spike_alerts(counted: DataFrame, factor: int = 3, size: str = "1 hour") -> D
         joined.select("seq", "key", "ts", F.inline(candidates))
         .where(F.col("spike"))
         .drop("spike")
-        .dropDuplicates(["seq", "metric"])
+        .distinct()
     )
 
 
 def distinct_notices(notices: DataFrame) -> DataFrame:
-    return notices.dropDuplicates(["notice_id"])
+    """One row per ``notice_id``; a redelivered notice is an identical row."""
+    return notices.distinct()
 
 
 def digest(notices: DataFrame, every: str = "15 minutes") -> DataFrame:

@@ -25,8 +25,13 @@ from tickwise.operators.scans import with_prior_max
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per ``(partition, offset)``; copies are identical."""
-    return records.dropDuplicates(["partition", "offset"])
+    """One row per ``(partition, offset)``.
+
+    Records sharing a position are identical copies, so a whole-row
+    ``distinct`` keeps one of each; it runs as a hash aggregate, where
+    ``dropDuplicates`` on the two columns would sort every record.
+    """
+    return records.distinct()
 
 
 def with_sample_decoding(records: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def sample_rejects(samples: DataFrame) -> DataFrame:
     return (
         samples.select("seq", "key", "ts", reject_reason().alias("reason"))
         .where(F.col("reason").isNotNull())
-        .dropDuplicates(["seq"])
+        .distinct()
     )
 
 
@@ -87,7 +87,7 @@ def label_mismatches(samples: DataFrame) -> DataFrame:
             km.alias("key_market"),
             ki.alias("key_instrument"),
         )
-        .dropDuplicates(["seq"])
+        .distinct()
     )
 
 

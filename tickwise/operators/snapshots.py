@@ -35,7 +35,8 @@ SAMPLE_COLUMNS = [
 
 
 def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
-    return snapshots.dropDuplicates(["snapshot_id"])
+    """One row per ``snapshot_id``; a poll that landed twice is an identical row."""
+    return snapshots.distinct()
 
 
 def parse_snapshots(snapshots: DataFrame) -> DataFrame:

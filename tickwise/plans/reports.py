@@ -60,7 +60,7 @@ def late_sample_report(
     return (
         scanned.where(lateness > F.lit(float(lateness_seconds)))
         .select("seq", "key", "ts", "prior_max", lateness.alias("lateness_seconds"))
-        .dropDuplicates(["seq"])
+        .distinct()
     )
 
 
