@@ -26,6 +26,7 @@ from tickwise.functions.codecs import (
 )
 from tickwise.functions.keys import key_instrument, key_is_valid, key_market
 from tickwise.functions.time import window_start
+from tickwise.operators.rows import rows_where
 from tickwise.operators.scans import with_prior_max
 
 STAT_FIELDS = ("count", "min", "max", "mean", "stddev")
@@ -90,14 +91,12 @@ def with_revision_decoding(records: DataFrame) -> DataFrame:
 
 def decode_revisions(records: DataFrame) -> DataFrame:
     """Typed, flat revision rows of a (deduplicated) changelog."""
-    return with_revision_decoding(records).where(F.col("reason").isNull()).select(*DECODED_COLUMNS)
+    return rows_where(with_revision_decoding(records), F.col("reason").isNull()).select(*DECODED_COLUMNS)
 
 
 def revision_rejects(records: DataFrame) -> DataFrame:
-    return (
-        with_revision_decoding(records)
-        .where(F.col("reason").isNotNull())
-        .select("partition", "offset", "key", "reason", "timestamp")
+    return rows_where(with_revision_decoding(records), F.col("reason").isNotNull()).select(
+        "partition", "offset", "key", "reason", "timestamp"
     )
 
 

@@ -21,6 +21,7 @@ from tickwise.functions.codecs import (
 )
 from tickwise.functions.keys import key_instrument, key_is_valid, key_market
 from tickwise.functions.time import seconds_between, with_window
+from tickwise.operators.rows import rows_where
 from tickwise.operators.scans import with_prior_max
 
 
@@ -83,15 +84,13 @@ DECODED_COLUMNS = [
 
 def decode_samples(records: DataFrame) -> DataFrame:
     """Typed samples from a (deduplicated) sample message log."""
-    return with_sample_decoding(records).where(F.col("reason").isNull()).select(*DECODED_COLUMNS)
+    return rows_where(with_sample_decoding(records), F.col("reason").isNull()).select(*DECODED_COLUMNS)
 
 
 def message_rejects(records: DataFrame) -> DataFrame:
     """Messages that do not decode, with the first reason."""
-    return (
-        with_sample_decoding(records)
-        .where(F.col("reason").isNotNull())
-        .select("partition", "offset", "key", "reason", "timestamp")
+    return rows_where(with_sample_decoding(records), F.col("reason").isNotNull()).select(
+        "partition", "offset", "key", "reason", "timestamp"
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.codecs import SNAPSHOT_BODY, SNAPSHOT_BODY_RANGE, is_json_object
 from tickwise.functions.keys import key_instrument, key_is_valid, key_market
 from tickwise.functions.time import utc_date
+from tickwise.operators.rows import rows_where
 
 # One entry of a parsed body: the map key, the exact summary and its measures as doubles.
 _V = SNAPSHOT_BODY[SNAPSHOT_BODY.index("struct<") : SNAPSHOT_BODY.rindex(">>,")+1]
@@ -97,11 +98,14 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def accepted(parsed: DataFrame) -> DataFrame:
+    """Parsed snapshots that were accepted (the body is parsed once)."""
+    return rows_where(parsed, F.col("snapshot_reason").isNull())
+
+
 def _entry_rows(parsed: DataFrame) -> DataFrame:
     """One row per distinct key of an accepted snapshot, with its reason."""
-    rows = parsed.where(F.col("snapshot_reason").isNull()).select(
-        "snapshot_id", "fetched_at", F.inline("entries")
-    )
+    rows = accepted(parsed).select("snapshot_id", "fetched_at", F.inline("entries"))
     v, r = F.col("v"), F.col("r")
     exact = {"price": v["price"]["last"], "volume": v["volume"], "volume_quote": v["volumeQuote"]}
     ranged = {"price": r["price"]["last"], "volume": r["volume"], "volume_quote": r["volumeQuote"]}
@@ -127,7 +131,7 @@ def _entry_rows(parsed: DataFrame) -> DataFrame:
 
 def snapshot_samples(parsed: DataFrame) -> DataFrame:
     """Typed samples, one per counted entry of an accepted snapshot, timed by ``fetched_at``."""
-    return _entry_rows(parsed).where(F.col("reason").isNull()).select(
+    return rows_where(_entry_rows(parsed), F.col("reason").isNull()).select(
         "snapshot_id",
         "key",
         F.col("fetched_at").alias("ts"),
@@ -141,10 +145,10 @@ def snapshot_samples(parsed: DataFrame) -> DataFrame:
 
 def snapshot_rejects(parsed: DataFrame) -> DataFrame:
     """Rejected snapshots (key null) and rejected entries of accepted ones."""
-    whole = parsed.where(F.col("snapshot_reason").isNotNull()).select(
+    whole = rows_where(parsed, F.col("snapshot_reason").isNotNull()).select(
         "snapshot_id", F.lit(None).cast("string").alias("key"), F.col("snapshot_reason").alias("reason"), "fetched_at"
     )
-    entries = _entry_rows(parsed).where(F.col("reason").isNotNull()).select(
+    entries = rows_where(_entry_rows(parsed), F.col("reason").isNotNull()).select(
         "snapshot_id", "key", "reason", "fetched_at"
     )
     return whole.unionByName(entries)
@@ -152,7 +156,7 @@ def snapshot_rejects(parsed: DataFrame) -> DataFrame:
 
 def snapshot_audit(parsed: DataFrame) -> DataFrame:
     """One row per accepted snapshot: distinct entries, credits spent and left."""
-    return parsed.where(F.col("snapshot_reason").isNull()).select(
+    return accepted(parsed).select(
         "snapshot_id",
         "fetched_at",
         F.size("entries").cast("int").alias("entries"),
@@ -167,9 +171,7 @@ def flatten_full(parsed: DataFrame) -> DataFrame:
     A field that is missing, null, not a number or out of range is null and
     the row is kept.
     """
-    rows = parsed.where(F.col("snapshot_reason").isNull()).select(
-        "snapshot_id", "fetched_at", F.inline("entries")
-    )
+    rows = accepted(parsed).select("snapshot_id", "fetched_at", F.inline("entries"))
     v = F.col("v")
     return rows.select(
         "snapshot_id",

@@ -14,6 +14,7 @@ from tickwise.operators import alerts as A
 from tickwise.operators import changelog as C
 from tickwise.operators import messages as M
 from tickwise.operators import samples as S
+from tickwise.operators.rows import rows_where
 from tickwise.session import run_folder
 from tickwise.sources.sinks import write_folder
 from tickwise.sources.tables import read_table
@@ -85,7 +86,7 @@ def changelog_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """
     samples = M.decode_samples(M.distinct_records(read_table(spark, folder, "sample_messages")))
     records = M.distinct_records(read_table(spark, folder, "stat_changelog"))
-    decoded = C.with_revision_decoding(records).where(F.col("reason").isNull())
+    decoded = rows_where(C.with_revision_decoding(records), F.col("reason").isNull())
     revisions = C.with_exact_means(decoded)
     order = F.struct("emitted_at", "partition", "offset")
     exact = ["price_mean_exact", "volume_mean_exact", "volume_quote_mean_exact"]

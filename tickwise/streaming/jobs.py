@@ -30,6 +30,7 @@ from tickwise.operators import messages as M
 from tickwise.operators import samples as S
 from tickwise.operators import snapshots as SN
 from tickwise.operators import statistics as ST
+from tickwise.operators.rows import rows_where
 from tickwise.sources.sinks import folder_exists
 from tickwise.sources.tables import SCHEMAS, read_table_stream
 
@@ -185,11 +186,11 @@ class MessageStatisticsJob(StatisticsChangelogJob):
         return M.with_sample_decoding(self.stream().dropDuplicates(["partition", "offset"]))
 
     def counted(self) -> DataFrame:
-        d = self.decoded().where(F.col("reason").isNull()).select(*M.DECODED_COLUMNS)
+        d = rows_where(self.decoded(), F.col("reason").isNull()).select(*M.DECODED_COLUMNS)
         return d.withWatermark("ts", self.lateness) if self.lateness else d
 
     def rejects(self) -> DataFrame:
-        return self.decoded().where(F.col("reason").isNotNull()).select(
+        return rows_where(self.decoded(), F.col("reason").isNotNull()).select(
             "partition", "offset", "key", "timestamp", "reason"
         )
 
@@ -273,11 +274,11 @@ class StatisticsUpsertJob(StreamingJob):
         try:
             decoded = C.with_revision_decoding(batch)
             _replace_batch(
-                decoded.where(F.col("reason").isNotNull()).select("partition", "offset", "key", "reason"),
+                rows_where(decoded, F.col("reason").isNotNull()).select("partition", "offset", "key", "reason"),
                 self.path("rejects"),
                 batch_id,
             )
-            revisions = decoded.where(F.col("reason").isNull()).select(*C.DECODED_COLUMNS)
+            revisions = rows_where(decoded, F.col("reason").isNull()).select(*C.DECODED_COLUMNS)
             C.upsert_statistics(self.spark, C.latest_revisions(revisions), self.path("table"), self.root)
         finally:
             batch.unpersist()
