@@ -278,3 +278,22 @@ def reconcile(stored: DataFrame, computed: DataFrame, rel: float = 1e-9) -> Data
         .otherwise(F.lit("match"))
     )
     return joined.select("key", "window_start", status.alias("status"))
+
+
+def lookup_stored_table(
+    spark,
+    table: str,
+    start,
+    end,
+    markets: list[str] | None = None,
+    instruments: list[str] | None = None,
+    instrument_suffix: str | None = None,
+) -> DataFrame:
+    """:func:`lookup` over the stored table at ``table``, reading only the
+    UTC date partitions that can hold windows in ``[start, end)``."""
+    from tickwise.functions.time import utc_date
+
+    stored = spark.read.parquet(table)
+    days = (F.col("date") >= utc_date(F.lit(start))) & (F.col("date") <= utc_date(F.lit(end)))
+    rows = lookup(stored.where(days), start, end, markets, instruments, instrument_suffix)
+    return rows.select(*STORED_COLUMNS)
