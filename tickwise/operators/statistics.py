@@ -306,3 +306,23 @@ def revision_replay(
             stddev_or_zero(lo, hi, F.sqrt(m2 / n_tot)).alias(f"{m}_stddev"),
         ]
     return joined.select(*out)
+
+
+def price_change(samples: DataFrame, size: str = "1 hour") -> DataFrame:
+    """Per key and window: the first and last price by sample time (ties by
+    ``seq``) and the relative change between them.
+
+    ``min_by`` and ``max_by`` keep fixed-size buffers, so this is one partial
+    aggregation like the statistics.
+    """
+    order = F.struct("ts", "seq")
+    grouped = with_window(samples, "ts", size).groupBy("key", "window_start").agg(
+        F.count(F.lit(1)).alias("sample_count"),
+        F.min_by("price", order).alias("open_price"),
+        F.max_by("price", order).alias("close_price"),
+    )
+    change = (F.col("close_price") - F.col("open_price")).cast("double")
+    ratio = F.when(F.col("open_price") != 0, change / F.abs(F.col("open_price").cast("double")))
+    return grouped.select(
+        "key", "window_start", "sample_count", "open_price", "close_price", ratio.alias("change_ratio")
+    )

@@ -35,6 +35,7 @@ JOBS: dict[str, Job] = {
     "last_labels": _job(statistics.last_labels, "key", "window_start"),
     "negative_value_windows": _job(statistics.negative_value_windows, "key", "window_start", "metric"),
     "revision_replay": _job(statistics.revision_replay, "seq"),
+    "hourly_price_change": _job(statistics.hourly_price_change, "key", "window_start"),
     # sample quality reports
     "sample_rejects": _job(reports.sample_rejects, "seq"),
     "key_split": _job(reports.key_split, "key"),

@@ -73,3 +73,8 @@ def negative_value_windows(spark: SparkSession, folder: str) -> DataFrame:
 def revision_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Every revision a streaming aggregator would emit, one per arriving sample."""
     return ST.revision_replay(_counted(spark, folder), "1 hour")
+
+
+def hourly_price_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Per key and hour, first and last price by sample time and the relative move."""
+    return ST.price_change(_counted(spark, folder), "1 hour")
