@@ -114,12 +114,22 @@ class StreamingJob:
     def build(self) -> list:
         raise NotImplementedError
 
+    # True when a later query reads an earlier query's sink, so the queries
+    # of one run must go one after the other.
+    sequential = False
+
     def run(self) -> None:
         """Start the queries; with ``availableNow`` wait until they are caught up."""
         self.queries = []
+        finite = "availableNow" in self.trigger or "once" in self.trigger
+        started = []
         for build in self.build():
             q = build()
-            if "availableNow" in self.trigger or "once" in self.trigger:
+            if finite and self.sequential:
+                q.awaitTermination()
+            started.append(q)
+        if finite:
+            for q in started:
                 q.awaitTermination()
 
     def stop(self) -> None:
@@ -327,6 +337,8 @@ class SpikeAlertJob(_ClosableJob):
     exactly-once file sinks.
     """
 
+    sequential = True
+
     def marker_row(self) -> dict:
         return {"key": None, "ts": END_OF_INPUT, "seq": None}
 
