@@ -10,8 +10,8 @@ revisions AS (
     SELECT partition, "offset", key, timestamp AS emitted_at,
            json_extract_string(value, '$.market') AS market,
            json_extract_string(value, '$.instrument') AS instrument,
-           make_timestamp(json_extract(value, '$.start')::BIGINT * 1000) AS window_start,
-           make_timestamp(json_extract(value, '$.end')::BIGINT * 1000) AS window_end,
+           to_timestamp(0) + to_milliseconds(json_extract(value, '$.start')::BIGINT) AS window_start,
+           to_timestamp(0) + to_milliseconds(json_extract(value, '$.end')::BIGINT) AS window_end,
            json_extract(value, '$.priceStats.count')::BIGINT AS price_count,
            json_extract(value, '$.priceStats.min')::DOUBLE AS price_min,
            json_extract(value, '$.priceStats.max')::DOUBLE AS price_max,

@@ -49,8 +49,8 @@ revisions AS (
     SELECT partition, "offset", key, timestamp AS emitted_at, value,
            json_extract_string(value, '$.market') AS market,
            json_extract_string(value, '$.instrument') AS instrument,
-           make_timestamp(json_extract(value, '$.start')::BIGINT * 1000) AS window_start,
-           make_timestamp(json_extract(value, '$.end')::BIGINT * 1000) AS window_end,
+           to_timestamp(0) + to_milliseconds(json_extract(value, '$.start')::BIGINT) AS window_start,
+           to_timestamp(0) + to_milliseconds(json_extract(value, '$.end')::BIGINT) AS window_end,
            json_extract(value, '$.priceStats.count')::BIGINT AS price_count,
            json_extract(value, '$.priceStats.min')::DOUBLE AS price_min,
            json_extract(value, '$.priceStats.max')::DOUBLE AS price_max,
@@ -86,7 +86,7 @@ baselines AS (
 j AS (
     SELECT d.*, b.* EXCLUDE (key)
     FROM decoded d JOIN baselines b
-      ON d.key = b.key AND b.baseline_start = timezone('UTC', to_timestamp((epoch_us(d.ts) // 3600000000) * 3600 - 3600))
+      ON d.key = b.key AND b.baseline_start = to_timestamp((epoch_us(d.ts) // 3600000000) * 3600 - 3600)
 )
 SELECT partition, "offset", key, ts, 'price' AS metric, price AS value, b_price::DOUBLE AS baseline FROM j WHERE price > 3 * b_price
 UNION ALL SELECT partition, "offset", key, ts, 'volume', volume, b_volume::DOUBLE FROM j WHERE volume > 3 * b_volume

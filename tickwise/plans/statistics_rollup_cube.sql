@@ -10,8 +10,8 @@ revisions AS (
     SELECT partition, "offset", key, timestamp AS emitted_at,
            json_extract_string(value, '$.market') AS market,
            json_extract_string(value, '$.instrument') AS instrument,
-           make_timestamp(json_extract(value, '$.start')::BIGINT * 1000) AS window_start,
-           make_timestamp(json_extract(value, '$.end')::BIGINT * 1000) AS window_end,
+           to_timestamp(0) + to_milliseconds(json_extract(value, '$.start')::BIGINT) AS window_start,
+           to_timestamp(0) + to_milliseconds(json_extract(value, '$.end')::BIGINT) AS window_end,
            json_extract(value, '$.priceStats.count')::BIGINT AS price_count,
            json_extract(value, '$.priceStats.min')::DOUBLE AS price_min,
            json_extract(value, '$.priceStats.max')::DOUBLE AS price_max,
@@ -37,7 +37,7 @@ ranked AS (
     FROM revisions
 ),
 stored AS (SELECT key, window_start, window_end, market, instrument, emitted_at, price_count, price_min, price_max, price_mean, price_stddev, volume_count, volume_min, volume_max, volume_mean, volume_stddev, volume_quote_count, volume_quote_min, volume_quote_max, volume_quote_mean, volume_quote_stddev FROM ranked WHERE rn = 1),
-base AS (SELECT *, split_part(key, ':', 1) AS mk0, split_part(key, ':', 2) AS ik0, CAST(window_start AS DATE) AS day0 FROM stored WHERE strpos(key, ':') > 0 AND split_part(key, ':', 1) <> '' AND split_part(key, ':', 2) <> ''),
+base AS (SELECT *, split_part(key, ':', 1) AS mk0, split_part(key, ':', 2) AS ik0, CAST(timezone('UTC', window_start) AS DATE) AS day0 FROM stored WHERE strpos(key, ':') > 0 AND split_part(key, ':', 1) <> '' AND split_part(key, ':', 2) <> ''),
 expanded AS (
     SELECT * REPLACE (mk0 AS mk0), mk0 AS mk, ik0 AS ik FROM base
     UNION ALL SELECT *, mk0, NULL FROM base
