@@ -66,12 +66,10 @@ def data_rows(condition, ts_col: str = "ts"):
 
 def latest_revision(changelog: DataFrame, keys: list[str]) -> DataFrame:
     """The last revision per ``keys`` in a changelog written by batch id."""
-    others = [c for c in changelog.columns if c not in keys and c != "batch_id"]
-    return (
-        changelog.groupBy(*keys)
-        .agg(F.max_by(F.struct(*others), "batch_id").alias("_r"))
-        .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others])
-    )
+    columns = [c for c in changelog.columns if c != "batch_id"]
+    others = [c for c in columns if c not in keys]
+    latest = changelog.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch_id").alias("_r"))
+    return latest.select(*[F.col(c) if c in keys else F.col(f"_r.{c}").alias(c) for c in columns])
 
 
 class StreamingJob:
