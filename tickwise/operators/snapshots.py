@@ -79,7 +79,9 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
             )
         ),
     )
-    last_only = folded["kept"]
+    # Most bodies repeat no key; only those that do pay for the fold.
+    keys = F.map_keys(F.col("_b.result"))
+    last_only = F.when(F.size(F.array_distinct(keys)) == F.size(keys), paired).otherwise(folded["kept"])
     reason = (
         F.when(F.col("status") != 200, F.lit("status"))
         .when(

@@ -6,7 +6,6 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickwise.operators import changelog as C
 from tickwise.operators import rollup as R
@@ -38,13 +37,14 @@ def statistics_encode(spark: SparkSession, folder: str) -> DataFrame:
     return C.encode_revisions(_revisions(spark, folder))
 
 
-def statistics_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def statistics_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Fold the changelog into the stored table, partitioned by UTC date.
 
     The changelog is applied twice; the second pass is a replay and must leave
-    the table unchanged.  Returns the stored table as read back.
+    the table unchanged.  ``out`` holds the table (a fresh run folder by
+    default).  Returns the stored table as read back.
     """
-    out = run_folder(spark, "statistics_upsert")
+    out = out or run_folder(spark, "statistics_upsert")
     table = os.path.join(out, "table")
     latest = C.latest_revisions(_revisions(spark, folder))
     for _ in range(2):

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators import snapshots as SN
 from tickwise.operators import statistics as ST
 from tickwise.session import run_folder
-from tickwise.sources.sinks import replace_partitions, with_date, write_folder
+from tickwise.sources.sinks import overwrite_partitions, remove_own_folder, with_date, write_folder
 from tickwise.sources.tables import read_table
 
 
@@ -17,16 +18,19 @@ def _parsed(spark: SparkSession, folder: str) -> DataFrame:
     return SN.parse_snapshots(SN.distinct_snapshots(read_table(spark, folder, "market_snapshots")))
 
 
-def snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Landed snapshots to typed samples, with rejects and audit rows written beside them.
 
     Parsed snapshots are written once to the run folder, so the body is
     parsed once for all three outputs.  Samples, rejects and audit rows are
     written with per-date replacement, so rerunning over the same files adds
-    nothing.  Returns the sample rows as written.
+    nothing.  ``out`` is the folder holding the tables (a fresh run folder
+    under the shared folder by default).  Returns the sample rows as written.
     """
-    out = run_folder(spark, "snapshot_ingest")
-    parsed_path = os.path.join(out, "parsed")
+    out = out or run_folder(spark, "snapshot_ingest")
+    # The parsed bodies are written once to a folder of this run, so the three
+    # outputs read them instead of parsing every body three times.
+    parsed_path = os.path.join(out, f"_parsed-{uuid.uuid4().hex}")
     write_folder(_parsed(spark, folder), parsed_path)
     parsed = spark.read.parquet(parsed_path)
     outputs = {
@@ -35,7 +39,8 @@ def snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:
         "audit": with_date(SN.snapshot_audit(parsed), "fetched_at"),
     }
     for name, df in outputs.items():
-        replace_partitions(spark, df, os.path.join(out, name), "date", out)
+        overwrite_partitions(df, os.path.join(out, name), "date")
+    remove_own_folder(spark, parsed_path)
     return spark.read.parquet(os.path.join(out, "samples")).select(*SN.SAMPLE_COLUMNS)
 
 

@@ -46,6 +46,20 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+    """Replace the ``partition_col`` partitions at ``path`` that occur in ``df``.
+
+    Only for a ``df`` that does not read ``path`` itself; otherwise use
+    :func:`replace_partitions`, which stages first.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+
+
 def replace_partitions(
     spark: SparkSession, df: DataFrame, path: str, partition_col: str, staging_root: str
 ) -> None:
