@@ -60,6 +60,8 @@ def test_revisions_and_late_rows(spark, tmp_path, lateness, last):
     emitted, job = run_batches(spark, tmp_path, lateness)
     assert emitted[:3] == [(0, 2, 3.0), (0, 3, 7.0), (1, 1, 10.0)]
     assert emitted[3:] == last
+    # The 00:40 row arrives after 01:10 was seen: dropped only without slack.
+    assert job.dropped_rows() == (1 if not last else 0)
 
 
 def test_hour_boundary_instants(spark):

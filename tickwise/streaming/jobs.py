@@ -92,6 +92,7 @@ class StreamingJob:
         self.max_files_per_trigger = max_files_per_trigger
         self.trigger = trigger or {"availableNow": True}
         self.queries = []
+        self.progress: list[dict] = []
 
     def path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
@@ -129,6 +130,16 @@ class StreamingJob:
         if finite:
             for q in started:
                 q.awaitTermination()
+                self.progress.extend(q.recentProgress)
+
+    def dropped_rows(self) -> int:
+        """Rows the event-time watermark dropped as too late, over the runs of
+        this job object (from the queries' progress reports)."""
+        return sum(
+            op.get("numRowsDroppedByWatermark", 0)
+            for p in self.progress
+            for op in p.get("stateOperators", [])
+        )
 
     def stop(self) -> None:
         for q in self.queries:
