@@ -106,6 +106,17 @@ def test_spike_alert_stream_equals_batch(spark, tmp_path):
     assert_same_frames(job.result(), batch, ["seq", "metric"])
 
 
+def test_spike_alert_stream_with_bounded_state_equals_batch(spark, tmp_path):
+    landing, root = _landing(tmp_path, "spikes_bounded")
+    table = read_table(spark, FOLDER, "tick_samples")
+    job = J.SpikeAlertJob(spark, landing + "/*", root, max_files_per_trigger=1, lateness="48 hours")
+    for _ in land(spark, table, "seq", landing, 2):
+        job.run()
+    job.close()
+    batch = A.spike_alerts(S.counted_samples(table))
+    assert_same_frames(job.result(), batch, ["seq", "metric"])
+
+
 def test_digest_stream_equals_batch(spark, tmp_path):
     landing, root = _landing(tmp_path, "digests")
     table = read_table(spark, FOLDER, "spike_notices")

@@ -366,9 +366,18 @@ class SpikeAlertJob(_ClosableJob):
 
     def alerts(self) -> DataFrame:
         baselines = self.spark.readStream.schema(self.baselines().schema).parquet(self.path("baselines"))
-        samples = S.counted_samples(self.stream().dropDuplicates(["seq"]))
-        samples = samples.withColumn("baseline_start", F.window("ts", "1 hour").start - F.expr("INTERVAL 1 hour"))
-        joined = samples.join(baselines, ["key", "baseline_start"])
+        samples = self.stream().withColumn(
+            "baseline_start", F.window("ts", "1 hour").start - F.expr("INTERVAL 1 hour")
+        )
+        if self.lateness == UNLIMITED:
+            # Every sample and baseline may still find its partner: keep all.
+            samples = samples.dropDuplicates(["seq"])
+        else:
+            # Both sides watermarked on the join's time key, so Spark can drop
+            # join and deduplication state once a baseline hour is too old.
+            samples = samples.withWatermark("baseline_start", self.lateness).dropDuplicatesWithinWatermark(["seq"])
+            baselines = baselines.withWatermark("baseline_start", self.lateness)
+        joined = S.counted_samples(samples).join(baselines, ["key", "baseline_start"])
         candidates = F.array(
             *[
                 F.struct(
