@@ -70,6 +70,16 @@ def test_message_stream_equals_batch(spark, tmp_path):
     assert_same_frames(job.result(), messages.message_hourly_statistics(spark, FOLDER), ["key", "window_start"])
 
 
+def test_message_stream_with_bounded_state_equals_batch(spark, tmp_path):
+    landing, root = _landing(tmp_path, "messages_bounded")
+    table = read_table(spark, FOLDER, "sample_messages")
+    job = J.MessageStatisticsJob(spark, landing + "/*", root, max_files_per_trigger=1, lateness="48 hours")
+    for _ in land(spark, table, "timestamp", landing, 3):
+        job.run()
+    assert_same_frames(job.result(), messages.message_hourly_statistics(spark, FOLDER), ["key", "window_start"])
+    assert job.dropped_rows() == 0
+
+
 def test_snapshot_ingest_stream_drops_redelivered_polls(spark, tmp_path):
     landing, root = _landing(tmp_path, "snapshots")
     table = read_table(spark, FOLDER, "market_snapshots")

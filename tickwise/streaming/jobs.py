@@ -202,11 +202,20 @@ class MessageStatisticsJob(StatisticsChangelogJob):
     table = "sample_messages"
 
     def decoded(self) -> DataFrame:
-        return M.with_sample_decoding(self.stream().dropDuplicates(["partition", "offset"]))
+        records = self.stream()
+        if self.lateness:
+            # Redeliveries are remembered only while within the lateness, so
+            # the deduplication state stays bounded; the watermark on the
+            # record time also closes the statistics windows.
+            records = records.withWatermark("timestamp", self.lateness).dropDuplicatesWithinWatermark(
+                ["partition", "offset"]
+            )
+        else:
+            records = records.dropDuplicates(["partition", "offset"])
+        return M.with_sample_decoding(records)
 
     def counted(self) -> DataFrame:
-        d = rows_where(self.decoded(), F.col("reason").isNull()).select(*M.DECODED_COLUMNS)
-        return d.withWatermark("ts", self.lateness) if self.lateness else d
+        return rows_where(self.decoded(), F.col("reason").isNull()).select(*M.DECODED_COLUMNS)
 
     def rejects(self) -> DataFrame:
         return rows_where(self.decoded(), F.col("reason").isNotNull()).select(
