@@ -7,16 +7,16 @@ import pytest
 
 from tests.compare import assert_same, register_views
 from tests.conftest import DATA_DIR
-from tickwise.plans import reference_sql, reference_sql_names
+from tickwise.plans import result_sql, result_sql_names
 from tickwise.plans.catalog import JOBS
 
 FOLDERS = [f for f in ("odd", "sf0.001", "sf0.01") if os.path.isdir(os.path.join(DATA_DIR, f))]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", result_sql_names())
 def test_job_matches_sql(spark, duck, name, folder):
     path = os.path.join(DATA_DIR, folder)
     register_views(duck, path)
     job = JOBS[name]
-    assert_same(job.run(spark, path), duck, reference_sql(name), list(job.key))
+    assert_same(job.run(spark, path), duck, result_sql(name), list(job.key))

@@ -34,7 +34,7 @@ def stats_of(spark, values, **kw):
         (["1.0", "2.0", "4.0", "5.0"], 4, 1.0, 5.0, 3.0, 1.5811388300841898),
     ],
 )
-def test_reference_cases_exact(spark, values, count, lo, hi, mean, sd):
+def test_basic_cases_exact(spark, values, count, lo, hi, mean, sd):
     r = stats_of(spark, values)
     assert r.sample_count == count
     assert float(r.price_min) == lo and float(r.price_max) == hi
