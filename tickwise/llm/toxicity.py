@@ -186,16 +186,17 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, learn: Column | None =
     return replace(model, start=start, slope=slope)
 
 
-def score_texts(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_texts(documents: DataFrame, model: ToxicityModel, keep_text: bool = False) -> DataFrame:
     """Add to each row, whole ``text`` read: its number of ``words``, its ``best``
     segment's score, the ``excess`` of all its segments over chance, and the
     ``score``, from 0 to 1.
 
     Null texts and texts without words score as texts without a toxic passage.
-    Other columns, ``text`` left out, are kept; those with a new column's name are replaced.
+    Other columns are kept, ``text`` only with ``keep_text``; those with a new
+    column's name are replaced.
     """
     new = ["words", "best", "excess", "score"]
-    kept = [c for c in documents.columns if c not in (*new, "text")]
+    kept = [c for c in documents.columns if c not in new and (keep_text or c != "text")]
     shared = documents.sparkSession.sparkContext.broadcast(model)  # at most 50,000 words
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,7 +217,7 @@ def score_texts(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     schema = documents.select(*kept).schema
     for name in new:
         schema = schema.add(name, LongType() if name == "words" else DoubleType())
-    return documents.select(*kept, "text").mapInArrow(scored, schema)
+    return documents.select(*dict.fromkeys([*kept, "text"])).mapInArrow(scored, schema)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
