@@ -102,16 +102,18 @@ def toxic_segments(text: str | None, scores: WordScores) -> tuple[list[tuple[flo
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, learn: Column, per_label: int) -> DataFrame:
     """Up to ``per_label`` texts of each label, by a hash of doc_id, one of each
-    group of near copies: they share the least hash of their words."""
+    group of near copies: they share the least hash of three words in a row."""
     chosen = labels.filter(learn & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     by_hash = lambda label: chosen.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
     sample = F.broadcast(by_hash(0).unionByName(by_hash(1)))  # at most 2 * per_label rows
     words = F.split(F.lower("text"), r"\s+")
-    least = lambda seed: F.array_min(F.transform(words, lambda w: F.xxhash64(w, F.lit(seed))))
+    three = lambda i: (F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2))
+    least = lambda seed: F.array_min(F.transform("_words", lambda _, i: F.xxhash64(*three(i), F.lit(seed))))
     return (
         documents.select("doc_id", "text")
         .join(sample, "doc_id")
         .dropDuplicates(["doc_id"])
+        .withColumn("_words", words)
         .withColumns({"_a": least(1), "_b": least(2)})
         .dropDuplicates(["toxic", "_a"])
         .dropDuplicates(["toxic", "_b"])
