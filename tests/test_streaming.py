@@ -145,7 +145,21 @@ def test_late_data_policy_drops_rows_behind_watermark(spark, tmp_path):
         job.run()
     unlimited = statistics.hourly_statistics(spark, FOLDER)
     kept = job.result()
+    assert job.dropped_rows() > 0
     # Dropping late rows can only lower counts, never add windows or rows.
     joined = kept.alias("k").join(unlimited.alias("u"), ["key", "window_start"])
     assert joined.count() == kept.count()
     assert joined.where(F.col("k.sample_count") > F.col("u.sample_count")).count() == 0
+
+
+def test_upsert_stream_survives_a_batch_of_rejects(spark, tmp_path):
+    landing, root = _landing(tmp_path, "rejects")
+    table = read_table(spark, FOLDER, "stat_changelog")
+    job = J.StatisticsUpsertJob(spark, landing + "/*", root)
+    # Made-up records that can't be decoded: no JSON, and a time beyond any calendar.
+    bad = table.limit(1).withColumn("value", F.lit("{bad"))
+    late = table.limit(1).withColumn("value", F.lit('{"start": 9000000000000000000, "end": 9000000000000000001}'))
+    for i, rows in enumerate((bad.unionByName(late), table, bad)):
+        rows.coalesce(1).write.parquet(os.path.join(landing, f"part-{i}"))
+        job.run()
+    assert_same_frames(job.result(), changelog.stored_statistics(spark, FOLDER), ["key", "window_start"])

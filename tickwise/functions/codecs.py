@@ -35,7 +35,7 @@ STATS_MEASURE_FIELDS = {
 }
 _SUMMARY = "struct<count: bigint, min: double, max: double, mean: double, stddev: double>"
 STATS_VALUE = (
-    "market string, instrument string, start bigint, end bigint, "
+    "market string, instrument string, start decimal(38,6), end decimal(38,6), "
     + ", ".join(f"{f} {_SUMMARY}" for f in STATS_MEASURE_FIELDS.values())
 )
 STATS_VALUE_EXACT_MEANS = "start bigint, end bigint, " + ", ".join(
@@ -51,6 +51,7 @@ SNAPSHOT_BODY = (
     f"volume: {DEC}, volumeQuote: {DEC}>>, "
     f"allowance struct<cost: {DEC}, remaining: {DEC}>"
 )
+SNAPSHOT_ENVELOPE = f"result map<string, string>, allowance struct<cost: {DEC}, remaining: {DEC}>"
 # The same measures as doubles: non-null here but null in SNAPSHOT_BODY means
 # the number is present but outside the decimal range.
 SNAPSHOT_BODY_RANGE = (
@@ -65,8 +66,13 @@ def _as_col(c: Column | str) -> Column:
 
 
 def is_json_object(text: Column | str) -> Column:
-    """True when ``text`` is one complete JSON object."""
-    return F.json_object_keys(_as_col(text)).isNotNull()
+    """True when ``text`` is one complete JSON object and nothing else.
+
+    As the only element of an array it can have no text after it, which
+    ``json_object_keys`` would overlook.
+    """
+    alone = F.from_json(F.concat(F.lit("["), _as_col(text), F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.json_object_keys(_as_col(text)).isNotNull() & F.coalesce(F.size(alone) == 1, F.lit(False))
 
 
 def is_missing_or_null(field: Column) -> Column:

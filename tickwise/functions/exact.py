@@ -57,14 +57,19 @@ def exact_sum(x: Column | str, name: str) -> list[Column]:
 
 
 def mean_as_double(whole_total: Column | str, frac_total: Column | str, count: Column | str) -> Column:
-    """The exact mean ``(whole + frac) / count`` rounded to double (within two ulps)."""
-    total = _as_col(whole_total).cast("double") + _as_col(frac_total).cast("double")
-    return total / _as_col(count).cast("double")
-
+    """The mean ``(whole + frac) / count`` as double, to its last few bits.
 
-def exact_total(whole_total: Column | str, frac_total: Column | str) -> Column:
-    """The exact total as ``decimal(38,18)``, for outputs that want the sum itself."""
-    return (_as_col(whole_total).cast(DEC) + _as_col(frac_total).cast(DEC)).cast(DEC)
+    The fractions' whole part is carried over first, and both parts get the same
+    sign, so that adding them as doubles cancels no digits.
+    """
+    frac = _as_col(frac_total)
+    carried = F.floor(frac)
+    whole = _as_col(whole_total) + carried
+    rest = (frac - carried).cast("decimal(19,18)")
+    below = (whole < 0) & (rest > 0)
+    up = F.when(below, F.lit(1)).otherwise(F.lit(0))
+    total = (whole + up).cast("double") + (rest - up).cast("double")
+    return total / _as_col(count).cast("double")
 
 
 def exceeds_multiple(

@@ -3,9 +3,8 @@
 The baseline of a sample is the exact mean of its key's measure over the
 previous tumbling hour.  Baselines are one partial aggregation per (key, hour)
 kept as exact sums; samples meet them through an equi-join on
-``(key, window_start - 1 hour)``.  Adaptive execution broadcasts the per-hour
-table when its measured size is small and otherwise shuffles both sides, with
-skewed partitions (a hot key's hours) split.  The spike test
+``(key, window_start - 1 hour)``.  The samples of a hot key's hour are dealt to
+``SALTS`` tasks, with a copy of the hour's one row of sums for each.  The spike test
 ``value > 3 * mean`` is decided exactly on the sums, so a value equal to
 three times the mean never alerts.
 """
@@ -23,6 +22,16 @@ from tickwise.functions.time import seconds_between, utc_date, with_window
 NOTICE_METRICS = ("price", "volume", "volumeQuote")
 
 
+SALTS = 16
+
+
+def join_hourly(samples: DataFrame, hourly: DataFrame, spread_by: list[str]) -> DataFrame:
+    """Join samples to one row per (key, baseline_start), no hour in one task only."""
+    salted = samples.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
+    copies = hourly.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, ["key", "baseline_start", "_salt"]).drop("_salt")
+
+
 def hourly_sums(counted: DataFrame, size: str = "1 hour", measures=MEASURES) -> DataFrame:
     """Per key and window: count and exact sums of each measure."""
     aggs = [F.count(F.lit(1)).alias("_n")]
@@ -42,7 +51,7 @@ def with_baseline(counted: DataFrame, size: str = "1 hour", measures=MEASURES) -
     previous = with_window(counted, "ts", size).withColumn(
         "baseline_start", F.col("window_start") - F.expr(f"INTERVAL {size}")
     )
-    return previous.join(sums, ["key", "baseline_start"], "inner")
+    return join_hourly(previous, sums, ["seq"])
 
 
 def baseline_columns(measures=MEASURES) -> list[Column]:

@@ -41,6 +41,15 @@ STORED_COLUMNS = [
     *[f"{m}_{f}" for m in MEASURES for f in STAT_FIELDS],
 ]
 
+_TYPES = {"key": "string", "market": "string", "instrument": "string"} | {
+    c: "timestamp" for c in ("window_start", "window_end", "emitted_at")
+}
+STORED_SCHEMA = ", ".join(
+    f"{c} {_TYPES.get(c) or ('bigint' if c.endswith('_count') else 'double')}" for c in STORED_COLUMNS
+)
+# Bounds, in epoch milliseconds, of the years 1 to 9999.
+WINDOW_LIMITS = (-62_135_596_800_000, 253_402_300_799_999)
+
 DECODED_COLUMNS = [
     "partition",
     "offset",
@@ -67,6 +76,7 @@ def with_revision_decoding(records: DataFrame) -> DataFrame:
     for f in ("start", "end"):
         kind = F.col(f"_k.{f}")
         bounds_ok = bounds_ok & ~is_missing_or_null(kind) & is_json_number(kind) & F.col(f"_v.{f}").isNotNull()
+        bounds_ok = bounds_ok & F.coalesce(F.col(f"_v.{f}").between(*WINDOW_LIMITS), F.lit(False))
     reason = (
         F.when(F.col("key").isNull(), F.lit("null_key"))
         .when(F.col("value").isNull() | ~F.col("_obj"), F.lit("malformed"))
@@ -82,8 +92,10 @@ def with_revision_decoding(records: DataFrame) -> DataFrame:
         F.col("timestamp").alias("emitted_at"),
         F.col("_v.market").alias("market"),
         F.col("_v.instrument").alias("instrument"),
-        F.timestamp_millis(F.col("_v.start")).alias("window_start"),
-        F.timestamp_millis(F.col("_v.end")).alias("window_end"),
+        *[
+            F.timestamp_millis(F.when(F.col(f"_v.{f}").between(*WINDOW_LIMITS), F.col(f"_v.{f}").cast("bigint"))).alias(f"window_{f}")
+            for f in ("start", "end")
+        ],
         *stats,
         reason.alias("reason"),
     )
@@ -220,7 +232,7 @@ def upsert_statistics(spark, changes: DataFrame, table: str, staging_root: str)
     if folder_exists(spark, table):
         # The touched dates: at most one per calendar day in the batch.
         dates = [r["date"] for r in fresh.select("date").distinct().collect()]
-        stored = spark.read.parquet(table).where(F.col("date").isin(dates))
+        stored = spark.read.schema(fresh.schema).parquet(table).where(F.col("date").isin(dates))
         fresh = stored.unionByName(fresh)
     order = F.struct("emitted_at", "source_partition", "source_offset")
     keep = [c for c in fresh.columns if c not in ("key", "window_start")]
@@ -234,7 +246,9 @@ def upsert_statistics(spark, changes: DataFrame, table: str, staging_root: str)
 
 def read_stored(spark, table: str) -> DataFrame:
     """The stored statistics table with the published columns."""
-    return spark.read.parquet(table).select(*STORED_COLUMNS)
+    from tickwise.sources.sinks import read_folder
+
+    return read_folder(spark, table, STORED_SCHEMA).select(*STORED_COLUMNS)
 
 
 def _differs(stored_value, computed_value, rel: float):

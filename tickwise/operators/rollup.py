@@ -42,7 +42,7 @@ def pool(stored: DataFrame, by: list[str], measures=MEASURES) -> DataFrame:
         n = F.when(_usable(m), F.col(f"{m}_count").cast("double"))
         first_aggs += [
             F.sum(F.when(_usable(m), F.col(f"{m}_count"))).alias(f"_N_{m}"),
-            (F.sum(n * F.col(f"{m}_mean")) / F.sum(n)).alias(f"_M_{m}"),
+            F.try_divide(F.sum(n * F.col(f"{m}_mean")), F.sum(n)).alias(f"_M_{m}"),
         ]
     centres = stored.groupBy(*by).agg(*first_aggs)
     centres = centres.select(*[F.col(c).alias(f"_g_{c}") for c in by], *[c for c in centres.columns if c not in by])
@@ -64,7 +64,7 @@ def pool(stored: DataFrame, by: list[str], measures=MEASURES) -> DataFrame:
             F.min(F.when(ok, F.col(f"{m}_min"))).alias(f"{m}_min"),
             F.max(F.when(ok, F.col(f"{m}_max"))).alias(f"{m}_max"),
             F.first(F.col(f"_M_{m}")).alias(f"{m}_mean"),
-            F.sqrt(F.sum(F.when(ok, spread)) / F.first(F.col(f"_N_{m}")).cast("double")).alias(
+            F.sqrt(F.try_divide(F.sum(F.when(ok, spread)), F.first(F.col(f"_N_{m}")).cast("double"))).alias(
                 f"{m}_stddev"
             ),
         ]

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.codecs import SNAPSHOT_BODY, SNAPSHOT_BODY_RANGE, is_json_object
+from tickwise.functions.codecs import SNAPSHOT_BODY, SNAPSHOT_BODY_RANGE, SNAPSHOT_ENVELOPE, is_json_object
 from tickwise.functions.keys import key_instrument, key_is_valid, key_market
 from tickwise.functions.time import utc_date
 from tickwise.operators.rows import rows_where
@@ -43,21 +43,16 @@ def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
 def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     """Add ``snapshot_reason`` (``status``, ``malformed`` or null when accepted),
     ``entries`` (last occurrence per key, in body order) and the allowance."""
-    exact = F.from_json("body", SNAPSHOT_BODY)
-    ranged = F.from_json("body", SNAPSHOT_BODY_RANGE)
+    # Entries stay text at first, so one that is no object spoils only itself.
     parsed = snapshots.select(
-        "*",
-        exact.alias("_b"),
-        F.map_entries(ranged["result"]).alias("_r"),
-        is_json_object("body").alias("_obj"),
+        "*", F.from_json("body", SNAPSHOT_ENVELOPE).alias("_b"), is_json_object("body").alias("_obj")
     )
-    e = F.map_entries(F.col("_b.result"))
     paired = F.transform(
-        e,
-        lambda x, i: F.struct(
+        F.map_entries(F.col("_b.result")),
+        lambda x: F.struct(
             x["key"].alias("key"),
-            x["value"].alias("v"),
-            F.get(F.col("_r"), i)["value"].alias("r"),
+            F.from_json(x["value"], _V).alias("v"),
+            F.from_json(x["value"], _R).alias("r"),
         ),
     )
     # Keep the last occurrence of each key in one fold from the end of the

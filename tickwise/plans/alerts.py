@@ -95,9 +95,8 @@ def changelog_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.max_by(F.struct(*exact), order).alias("_b"))
         .select("key", F.col("window_start").alias("baseline_start"), *[F.col(f"_b.{c}").alias(c) for c in exact])
     )
-    joined = samples.withColumn(
-        "baseline_start", window_start("ts", "1 hour") - F.expr("INTERVAL 1 hour")
-    ).join(baselines, ["key", "baseline_start"])
+    timed = samples.withColumn("baseline_start", window_start("ts", "1 hour") - F.expr("INTERVAL 1 hour"))
+    joined = A.join_hourly(timed, baselines, ["partition", "offset"])
     candidates = F.array(
         *[
             F.struct(

@@ -22,9 +22,16 @@ def _revisions(spark: SparkSession, folder: str) -> DataFrame:
     return C.decode_revisions(distinct_records(read_table(spark, folder, "stat_changelog")))
 
 
+def _with_copies(spark: SparkSession, folder: str) -> DataFrame:
+    return C.decode_revisions(read_table(spark, folder, "stat_changelog"))
+
+
 def stored_statistics(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest revision per key and window, without writing a table."""
-    return C.latest_revisions(_revisions(spark, folder)).select(*C.STORED_COLUMNS)
+    """The latest revision per key and window, without writing a table.
+
+    Copies of a record don't change which one is the latest, so they stay in.
+    """
+    return C.latest_revisions(_with_copies(spark, folder)).select(*C.STORED_COLUMNS)
 
 
 def statistics_decode(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,15 +47,12 @@ def statistics_encode(spark: SparkSession, folder: str) -> DataFrame:
 def statistics_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Fold the changelog into the stored table, partitioned by UTC date.
 
-    The changelog is applied twice; the second pass is a replay and must leave
-    the table unchanged.  ``out`` holds the table (a fresh run folder by
+    Running it again over the same changelog leaves the table unchanged.  ``out`` holds the table (a fresh run folder by
     default).  Returns the stored table as read back.
     """
     out = out or run_folder(spark, "statistics_upsert")
     table = os.path.join(out, "table")
-    latest = C.latest_revisions(_revisions(spark, folder))
-    for _ in range(2):
-        C.upsert_statistics(spark, latest, table, out)
+    C.upsert_statistics(spark, C.latest_revisions(_with_copies(spark, folder)), table, out)
     return C.read_stored(spark, table)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwise.operators import snapshots as SN
 from tickwise.operators import statistics as ST
 from tickwise.session import run_folder
-from tickwise.sources.sinks import overwrite_partitions, remove_own_folder, with_date, write_folder
+from tickwise.sources.sinks import merge_partitions, read_folder, remove_own_folder, with_date, write_folder
 from tickwise.sources.tables import read_table
 
 
@@ -23,8 +23,8 @@ def snapshot_ingest(spark: SparkSession, folder: str, out: str | None = None) ->
 
     Parsed snapshots are written once to the run folder, so the body is
     parsed once for all three outputs.  Samples, rejects and audit rows are
-    written with per-date replacement, so rerunning over the same files adds
-    nothing.  ``out`` is the folder holding the tables (a fresh run folder
+    added to those of earlier runs in ``out``; a snapshot that comes again
+    replaces its own rows, so rerunning over the same files adds nothing.  ``out`` is the folder holding the tables (a fresh run folder
     under the shared folder by default).  Returns the sample rows as written.
     """
     out = out or run_folder(spark, "snapshot_ingest")
@@ -39,9 +39,9 @@ def snapshot_ingest(spark: SparkSession, folder: str, out: str | None = None) ->
         "audit": with_date(SN.snapshot_audit(parsed), "fetched_at"),
     }
     for name, df in outputs.items():
-        overwrite_partitions(df, os.path.join(out, name), "date")
+        merge_partitions(spark, df, os.path.join(out, name), "date", "snapshot_id", out)
     remove_own_folder(spark, parsed_path)
-    return spark.read.parquet(os.path.join(out, "samples")).select(*SN.SAMPLE_COLUMNS)
+    return read_folder(spark, os.path.join(out, "samples"), outputs["samples"].schema).select(*SN.SAMPLE_COLUMNS)
 
 
 def snapshot_rejects(spark: SparkSession, folder: str) -> DataFrame:

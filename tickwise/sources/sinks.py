@@ -67,7 +67,7 @@ def replace_partitions(
     occur in ``df``; other partitions are left untouched."""
     staging = os.path.join(staging_root, f"staging-{uuid.uuid4().hex}")
     df.write.mode("errorifexists").partitionBy(partition_col).parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(df.schema).parquet(staging)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -77,6 +77,25 @@ def replace_partitions(
     remove_own_folder(spark, staging)
 
 
+def read_folder(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A written table; no rows if nothing was ever written there."""
+    if not folder_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def merge_partitions(
+    spark: SparkSession, df: DataFrame, path: str, partition_col: str, id_col: str, staging_root: str
+) -> None:
+    """Add ``df`` to the table at ``path``; rows whose ``id_col`` comes again
+    replace those of the earlier run, so a rerun changes nothing."""
+    # At most one value for each calendar day in ``df``.
+    touched = [r[0] for r in df.select(partition_col).distinct().collect()]
+    stored = read_folder(spark, path, df.schema).where(F.col(partition_col).isin(touched))
+    kept = stored.join(df.select(id_col).distinct(), id_col, "left_anti")
+    replace_partitions(spark, df.unionByName(kept), path, partition_col, staging_root)
+
+
 def with_date(df: DataFrame, ts_col: str, name: str = "date") -> DataFrame:
     from tickwise.functions.time import utc_date
 

@@ -21,6 +21,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickwise import MEASURES
 from tickwise.functions.codecs import STATS_MEASURE_FIELDS, to_json_keep_nulls
@@ -31,7 +32,7 @@ from tickwise.operators import samples as S
 from tickwise.operators import snapshots as SN
 from tickwise.operators import statistics as ST
 from tickwise.operators.rows import rows_where
-from tickwise.sources.sinks import folder_exists
+from tickwise.sources.sinks import folder_exists, read_folder
 from tickwise.sources.tables import SCHEMAS, read_table_stream
 
 # Event time of the end-of-input marker, later than any real event.
@@ -190,7 +191,8 @@ class StatisticsChangelogJob(StreamingJob):
 
     def result(self) -> DataFrame:
         """The last revision per key and window written so far."""
-        return latest_revision(self.spark.read.parquet(self.path("changelog")), ["key", "window_start"])
+        schema = ST.window_statistics(self.counted(), self.size).schema.add("batch_id", T.LongType())
+        return latest_revision(read_folder(self.spark, self.path("changelog"), schema), ["key", "window_start"])
 
 
 class MessageStatisticsJob(StatisticsChangelogJob):
@@ -266,7 +268,8 @@ class SnapshotIngestJob(StreamingJob):
         return [lambda: self._start(self.parsed().writeStream.foreachBatch(self._write), "ingest")]
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("samples")).select(*SN.SAMPLE_COLUMNS)
+        schema = SN.snapshot_samples(self.parsed()).schema
+        return read_folder(self.spark, self.path("samples"), schema).select(*SN.SAMPLE_COLUMNS)
 
 
 class SnapshotStatisticsJob(SnapshotIngestJob):
@@ -287,7 +290,9 @@ class SnapshotStatisticsJob(SnapshotIngestJob):
         ]
 
     def result(self) -> DataFrame:
-        return latest_revision(self.spark.read.parquet(self.path("changelog")), ["key", "window_start"])
+        stats = ST.window_statistics(SN.snapshot_samples(self.parsed()), "1 hour")
+        schema = stats.schema.add("batch_id", T.LongType())
+        return latest_revision(read_folder(self.spark, self.path("changelog"), schema), ["key", "window_start"])
 
 
 class StatisticsUpsertJob(StreamingJob):
