@@ -57,8 +57,9 @@ def balanced_copies(cells: DataFrame) -> DataFrame:
     A cell is one row with its number of documents ``n``, so a large source is
     as many rows as it has different sizes.
     """
-    source = Window.partitionBy("source_no")
-    falling = source.orderBy(F.col("size").desc())
+    falling = Window.partitionBy("source_no").orderBy(F.col("size").desc())
+    # Sums in a fixed order, so that reruns round alike.
+    source = falling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     scaled = F.col("size") * F.col("documents") / F.col("source_size")
     rate = MOST / (1 + F.exp(-F.col("tilt") * scaled))
     words = F.col("n") * F.col("size")
