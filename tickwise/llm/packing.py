@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tickwise.llm.tables import numbered, table, written
-from tickwise.llm.tokens import TextEncoder
+from tickwise.llm.tokens import text_encoder
 
 CAPACITY = 4096
 END_ID = 1
@@ -37,7 +37,7 @@ def cut_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY, e
     end = np.array([end_id], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer, keeps_space=False)
+        encoder = text_encoder(tokenizer, keeps_space=False)
         for batch in batches:
             rows = []
             for row, doc_id, text in zip(batch.column("row").to_pylist(), batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):

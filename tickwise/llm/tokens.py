@@ -2,7 +2,7 @@
 
 Neither tokenizer joins characters across the start of white space that follows
 a word.  A text can thus be cut there, and each distinct word needs encoding
-only once in a task; the ids of repeated words come from a dictionary.
+only once in a worker process; the ids of repeated words come from a dictionary.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import lru_cache
 
 # Before white space that follows a word.
 CUT = re.compile(r"(?<=\S)(?=[ \n])")
@@ -87,3 +88,9 @@ class TextEncoder(dict):
             except TypeError:  # runs of white space
                 pass
         return b"".join(self.whole(x) if x[-1].isspace() else self[x] for x in CUT.split(text))
+
+
+@lru_cache(maxsize=1)
+def text_encoder(path: str, keeps_space: bool) -> TextEncoder:
+    """This process's encoder: a worker's later tasks know the words of its earlier ones."""
+    return TextEncoder(path, keeps_space)

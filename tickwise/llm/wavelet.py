@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.tables import table, written
-from tickwise.llm.tokens import TextEncoder
+from tickwise.llm.tokens import text_encoder
 
 MAGIC = b"TWM1"
 SHARD_IDS = 1 << 20
@@ -154,7 +154,7 @@ def write_shards(documents: DataFrame, tokenizer: str, end_id: int = END_ID, sha
     """
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer, keeps_space=True)
+        encoder = text_encoder(tokenizer, keeps_space=True)
         end = struct.pack("<I", end_id)
         number = TaskContext.get().partitionId() << 32
         doc_ids, texts, size = [], [], 0
