@@ -34,7 +34,7 @@ class TextEncoder(dict):
     special tokens are ordinary text.  ``words`` bounds the dictionary.
     """
 
-    def __init__(self, path: str, keeps_space: bool, words: int = 500_000):
+    def __init__(self, path: str, keeps_space: bool, words: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -45,32 +45,30 @@ class TextEncoder(dict):
         self.keeps_space = keeps_space
         self.words = words
         self.letters = byte_letters()
+        self.new_line = self.whole("\n")
 
     def whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def parts(self, word: str) -> list[str] | None:
-        """What the tokenizer splits a plain word into: space, letters, full stop or comma."""
-        lead, rest = ("", word)
-        if self.keeps_space and word[0] in " \n":
-            lead, rest = word[0], word[1:]
-        rest, end = (rest[:-1], rest[-1:]) if rest[-1:] in (".", ",") else (rest, "")
-        if not self.keeps_space:
-            rest = "".join(map(str.lower, rest))
-        if not rest.isalpha() or max(rest) > LAST_LATIN:
-            return None
-        return [x for x in ((lead, rest, end) if lead == "\n" else (lead + rest, end)) if x]
-
     def __missing__(self, word: str) -> bytes | None:
         if self.keeps_space and word[-1].isspace():
             return None  # the next cut would be inside white space
-        if parts := self.parts(word):
-            ids = array("I")
-            for part in parts:
-                ids.extend(t.id for t in self.model.tokenize(part.encode().decode("latin-1").translate(self.letters)))
-            found = ids.tobytes()
-        else:
+        lead = word[0] if self.keeps_space and word[0] in " \n" else ""
+        end = word[-1] if word[-1] in ".," else ""
+        letters = word[len(lead) : len(word) - len(end)]
+        if not self.keeps_space:
+            letters = letters.lower()
+        if not letters.isalpha() or max(letters) > LAST_LATIN:
             found = self.whole(word)
+        elif end:  # parts of their own, as is a new line
+            found = self[lead + letters] + self[end]
+        elif lead == "\n":
+            found = self.new_line + self[letters]
+        elif lead + letters != word:
+            found = self[letters]
+        else:
+            plain = word.encode().decode("latin-1").translate(self.letters)
+            found = array("I", [t.id for t in self.model.tokenize(plain)]).tobytes()
         if len(self) < self.words:
             self[word] = found
         return found
