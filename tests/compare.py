@@ -8,7 +8,7 @@ import math
 import os
 from decimal import Decimal
 
-TABLES = ("tick_samples", "sample_messages", "market_snapshots", "stat_changelog", "spike_notices")
+TABLES = ("tick_samples", "index_samples", "sample_messages", "market_snapshots", "stat_changelog", "spike_notices")
 
 
 def _micros(value: dt.datetime) -> int:

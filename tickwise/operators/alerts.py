@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickwise import MEASURES
 from tickwise.functions.exact import exact_sum, exceeds_multiple, exceeds_multiple_of, mean_as_double
 from tickwise.functions.keys import key_market
-from tickwise.functions.time import seconds_between, utc_date, with_window
+from tickwise.functions.time import seconds_between, utc_date, window_start, with_window
 
 NOTICE_METRICS = ("price", "volume", "volumeQuote")
 
@@ -141,3 +141,40 @@ def latency(notices: DataFrame, late_seconds: float = 60.0, size: str = "1 hour"
         )
         .withColumnRenamed("window_start", "hour_start")
     )
+
+
+def notice_context(notices: DataFrame, stored: DataFrame, hours: int = 24) -> DataFrame:
+    """Each notice with its key's usual level in the ``hours`` before the notice's hour.
+
+    The level comes from stored hourly statistics and is worked out once per key,
+    hour and measure.  Notices without stored hours have ``hours`` 0 and nulls.
+    """
+    names = {"price": "price", "volume": "volume", "volume_quote": "volumeQuote"}
+    metric = F.replace(F.lower("metric"), F.lit("_"), F.lit(""))
+    measure = F.coalesce(*[F.when(metric == n.lower(), F.lit(n)) for n in names.values()])
+    timed = notices.withColumn("measure", measure).withColumn("_hour", window_start("ts", "1 hour"))
+    before = F.explode(F.transform(F.sequence(F.lit(1), F.lit(hours)), lambda h: F.unix_micros("_hour") - h * 3_600_000_000))
+    asked = timed.select("key", "_hour").distinct().withColumn("_at", before)
+    summaries = F.inline(
+        F.array(*[
+            F.struct(F.lit(n).alias("measure"), *[F.col(f"{m}_{f}").alias(f"_{f}") for f in ("count", "min", "max", "mean")])
+            for m, n in names.items()
+        ])
+    )
+    levels = (
+        stored.select("key", F.unix_micros(window_start("window_start", "1 hour")).alias("_at"), summaries)
+        .where("_count > 0 and _min is not null and _max is not null and _mean is not null")
+        .join(asked, ["key", "_at"])
+        .groupBy("key", "_hour", "measure")
+        .agg(
+            F.count(F.lit(1)).alias("hours"),
+            F.min("_min").alias("usual_min"),
+            F.max("_max").alias("usual_max"),
+            (F.sum(F.col("_mean") * F.col("_count")) / F.sum("_count")).alias("usual_mean"),
+        )
+    )
+    return timed.join(levels, ["key", "_hour", "measure"], "left").select(
+        "notice_id", "key", "ts", "measure", "value",
+        F.coalesce("hours", F.lit(0)).cast("bigint").alias("hours"),
+        "usual_min", "usual_max", "usual_mean",
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickwise import MEASURES
 from tickwise.functions.keys import key_instrument, key_is_valid, key_market
-from tickwise.functions.time import with_window
+from tickwise.functions.time import duration_micros, seconds_between, with_window
 
 
 def measures_present(measures=MEASURES) -> Column:
@@ -118,3 +118,13 @@ def duplicate_report(samples: DataFrame, size: str = "1 hour") -> DataFrame:
             (F.col("row_count") - F.col("distinct_seqs")).alias("repeated_rows"),
         )
     )
+
+
+def stale_keys(samples: DataFrame, silence: str = "1 hour") -> DataFrame:
+    """Keys whose last counted sample is more than ``silence`` older than the newest row of all."""
+    newest = samples.agg(F.max("ts")).scalar()
+    last = counted_samples(samples).groupBy("key").agg(F.max("ts").alias("last_ts"))
+    silent = seconds_between(newest, "last_ts")
+    return last.withColumn("silent_seconds", silent).where(
+        F.col("silent_seconds") > duration_micros(silence) / 1_000_000
+    )

@@ -326,3 +326,30 @@ def price_change(samples: DataFrame, size: str = "1 hour") -> DataFrame:
     return grouped.select(
         "key", "window_start", "sample_count", "open_price", "close_price", ratio.alias("change_ratio")
     )
+
+
+def market_spread(hourly: DataFrame) -> DataFrame:
+    """Per product (the key after its first ``:``) and window, the markets with the
+    lowest and the highest mean price above 0, if at least two have one."""
+    price, market = F.col("price_mean"), F.col("market")
+    return (
+        hourly.where(price > 0)
+        .withColumn("product", F.expr("substring(key, instr(key, ':') + 1)"))
+        .groupBy("product", "window_start")
+        .agg(
+            F.count(F.lit(1)).alias("markets"),
+            F.min(F.struct(price.alias("price"), market.alias("market"))).alias("_low"),
+            F.min(F.struct((-price).alias("price"), market.alias("market"))).alias("_high"),
+        )
+        .where(F.col("markets") > 1)
+        .select(
+            "product",
+            "window_start",
+            "markets",
+            F.col("_low.market").alias("low_market"),
+            F.col("_low.price").alias("low_price"),
+            F.col("_high.market").alias("high_market"),
+            (-F.col("_high.price")).alias("high_price"),
+            (-F.col("_high.price") / F.col("_low.price")).alias("price_ratio"),
+        )
+    )

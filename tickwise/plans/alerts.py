@@ -15,6 +15,7 @@ from tickwise.operators import changelog as C
 from tickwise.operators import messages as M
 from tickwise.operators import samples as S
 from tickwise.operators.rows import rows_where
+from tickwise.plans.changelog import statistics_upsert
 from tickwise.session import run_folder
 from tickwise.sources.sinks import write_folder
 from tickwise.sources.tables import read_table
@@ -117,3 +118,13 @@ def changelog_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["partition", "offset", "key", "ts", "metric", "value", "baseline"]
     write_folder(alerts.withColumn("message", to_json_keep_nulls(F.struct(*cols))), out)
     return spark.read.parquet(out).select(*cols)
+
+
+def notice_context(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Each notice with its key's usual level over the day before, from the stored statistics.
+
+    ``table`` is a stored table that :func:`statistics_upsert` keeps; without one,
+    the changelog is first folded into a new table.
+    """
+    stored = C.read_stored(spark, table) if table else statistics_upsert(spark, folder)
+    return A.notice_context(_notices(spark, folder), stored)

@@ -36,7 +36,10 @@ JOBS: dict[str, Job] = {
     "negative_value_windows": _job(statistics.negative_value_windows, "key", "window_start", "metric"),
     "revision_replay": _job(statistics.revision_replay, "seq"),
     "hourly_price_change": _job(statistics.hourly_price_change, "key", "window_start"),
+    "hourly_statistics_centred": _job(statistics.hourly_statistics_centred, "key", "window_start"),
+    "cross_market_spread": _job(statistics.cross_market_spread, "product", "window_start"),
     # sample quality reports
+    "stale_key_report": _job(reports.stale_key_report, "key"),
     "sample_rejects": _job(reports.sample_rejects, "seq"),
     "key_split": _job(reports.key_split, "key"),
     "label_mismatch_report": _job(reports.label_mismatch_report, "seq"),
@@ -89,6 +92,7 @@ JOBS: dict[str, Job] = {
     "spike_counts_daily": _job(alerts.spike_counts_daily, "day", "market", "metric"),
     "notice_validation": _job(alerts.notice_validation, "notice_id"),
     "notification_latency_hourly": _job(alerts.notification_latency_hourly, "hour_start"),
+    "notice_context": _job(alerts.notice_context, "notice_id"),
     # continuous jobs
     "hourly_statistics_stream": _job(streams.hourly_statistics_stream, "key", "window_start"),
     "late_data_policy": _job(streams.late_data_policy, "key", "window_start"),

@@ -26,11 +26,14 @@ def _with_copies(spark: SparkSession, folder: str) -> DataFrame:
     return C.decode_revisions(read_table(spark, folder, "stat_changelog"))
 
 
-def stored_statistics(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest revision per key and window, without writing a table.
+def stored_statistics(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """The latest revision per key and window: the stored table at ``table``, or
+    without one, what the changelog folds to.
 
     Copies of a record don't change which one is the latest, so they stay in.
     """
+    if table:
+        return C.read_stored(spark, table)
     return C.latest_revisions(_with_copies(spark, folder)).select(*C.STORED_COLUMNS)
 
 
@@ -56,9 +59,9 @@ def statistics_upsert(spark: SparkSession, folder: str, out: str | None = None)
     return C.read_stored(spark, table)
 
 
-def latest_statistics(spark: SparkSession, folder: str) -> DataFrame:
+def latest_statistics(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """For each key, the stored statistics of its most recent window."""
-    return C.latest_per_key(stored_statistics(spark, folder))
+    return C.latest_per_key(stored_statistics(spark, folder, table))
 
 
 def statistics_lookup(
@@ -67,37 +70,40 @@ def statistics_lookup(
     start: dt.datetime = dt.datetime(2024, 3, 5, 0, 0, tzinfo=dt.timezone.utc),
     end: dt.datetime = dt.datetime(2024, 3, 5, 12, 0, tzinfo=dt.timezone.utc),
     instrument_suffix: str = "usd",
+    table: str | None = None,
 ) -> DataFrame:
     """Stored rows in ``[start, end)`` whose instrument ends in ``usd``."""
+    if table:
+        return C.lookup_stored_table(spark, table, start, end, instrument_suffix=instrument_suffix)
     return C.lookup(stored_statistics(spark, folder), start, end, instrument_suffix=instrument_suffix)
 
 
-def statistics_rollup_daily(spark: SparkSession, folder: str) -> DataFrame:
+def statistics_rollup_daily(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Stored hourly statistics pooled into daily statistics per key."""
-    stored = stored_statistics(spark, folder).withColumn("day", utc_date("window_start"))
+    stored = stored_statistics(spark, folder, table).withColumn("day", utc_date("window_start"))
     return R.pool(stored, ["key", "day"]).select("key", "day", *POOLED_COLUMNS)
 
 
-def statistics_rollup_market(spark: SparkSession, folder: str) -> DataFrame:
+def statistics_rollup_market(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Stored hourly statistics pooled across the instruments of each market, per hour."""
-    stored = stored_statistics(spark, folder).where(key_is_valid("key"))
+    stored = stored_statistics(spark, folder, table).where(key_is_valid("key"))
     stored = stored.withColumn("market", key_market("key"))
     return R.pool(stored, ["market", "window_start"]).select("market", "window_start", *POOLED_COLUMNS)
 
 
-def statistics_rollup_instrument(spark: SparkSession, folder: str) -> DataFrame:
+def statistics_rollup_instrument(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Stored hourly statistics pooled across markets for each instrument, per hour."""
-    stored = stored_statistics(spark, folder).where(key_is_valid("key"))
+    stored = stored_statistics(spark, folder, table).where(key_is_valid("key"))
     stored = stored.withColumn("instrument", key_instrument("key"))
     return R.pool(stored, ["instrument", "window_start"]).select(
         "instrument", "window_start", *POOLED_COLUMNS
     )
 
 
-def statistics_rollup_cube(spark: SparkSession, folder: str) -> DataFrame:
+def statistics_rollup_cube(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Daily pooled statistics by market and instrument with all subtotals (null = all)."""
     stored = (
-        stored_statistics(spark, folder)
+        stored_statistics(spark, folder, table)
         .where(key_is_valid("key"))
         .withColumn("market", key_market("key"))
         .withColumn("instrument", key_instrument("key"))

@@ -13,7 +13,7 @@ from tickwise.operators import messages as M
 from tickwise.operators import samples as S
 from tickwise.operators import snapshots as SN
 from tickwise.operators.scans import with_prior_max
-from tickwise.sources.tables import read_table
+from tickwise.sources.tables import all_samples, read_table
 
 
 def _samples(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,3 +170,8 @@ def reject_summary_daily(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("day", "source", "reason")
         .agg(F.count(F.lit(1)).alias("rejects"))
     )
+
+
+def stale_key_report(spark: SparkSession, folder: str, silence: str = "1 hour") -> DataFrame:
+    """Keys that fell silent: their last usable sample is over an hour older than the newest of all feeds."""
+    return S.stale_keys(all_samples(spark, folder), silence)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators import samples as S
 from tickwise.operators import statistics as ST
-from tickwise.sources.tables import read_table
+from tickwise.operators.centred import centred_statistics
+from tickwise.sources.tables import all_samples, read_table
 
 
 def _counted(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,3 +79,13 @@ def revision_replay(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_price_change(spark: SparkSession, folder: str) -> DataFrame:
     """Per key and hour, first and last price by sample time and the relative move."""
     return ST.price_change(_counted(spark, folder), "1 hour")
+
+
+def hourly_statistics_centred(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly statistics of all feeds, with deviations that doubles could not tell from zero."""
+    return centred_statistics(S.counted_samples(all_samples(spark, folder)))
+
+
+def cross_market_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product and hour, the cheapest and the dearest market by mean price."""
+    return ST.market_spread(hourly_statistics(spark, folder))

@@ -63,6 +63,7 @@ SPIKE_NOTICES = T.StructType(
 
 SCHEMAS = {
     "tick_samples": TICK_SAMPLES,
+    "index_samples": TICK_SAMPLES,
     "sample_messages": BROKER_RECORDS,
     "stat_changelog": BROKER_RECORDS,
     "market_snapshots": MARKET_SNAPSHOTS,
@@ -98,3 +99,8 @@ def read_table_stream(
         # matches only this file reads it as the one landed file.
         path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
+
+
+def all_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """The samples of all feeds, those of index feeds included."""
+    return read_table(spark, folder, "tick_samples").unionByName(read_table(spark, folder, "index_samples"))
