@@ -8,11 +8,14 @@ help to compress was most likely drawn at random.
 from __future__ import annotations
 
 import hashlib
+import math
 import re
+import string
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType
 
@@ -27,7 +30,16 @@ SENSITIVE = re.compile(r"passw|passphrase|secret|token|credential|private|bearer
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~$!@%^*-]{16,}")
 REACH = 48  # characters from a sensitive word to a candidate
 AROUND = 2000  # characters of text on each side that prime the compressor
-NOVEL = 0.8  # bytes for each character
+PIECE = 1000  # characters of a long string that are measured together
+ORDER = 3  # characters that the compressor predicts the next one from
+NOVEL = 1.2  # compressed size, as a share of what a random string holds
+
+# Bits in each character of a random string, by the characters that it draws from.
+ALPHABETS = [
+    (frozenset(letters), math.log2(len(letters)))
+    for letters in (string.digits, string.digits + "abcdef", string.ascii_lowercase, string.digits + string.ascii_lowercase)
+]
+ANY = math.log2(50)
 
 IDENTIFIERS = (
     "abstract access account address application argument array assert async attribute authorization await base64 boolean "
@@ -41,7 +53,8 @@ IDENTIFIERS = (
     "public python query random reference register release repository request require resource response result return "
     "schema script secret select sequence server service session setting signature static status storage stream string "
     "struct super switch system table target template test text thread timeout timestamp token transaction true type "
-    "undefined update upload user username utils value variable vector version void window your_api_key_here"
+    "undefined update upload user username utils value variable vector version void window your_api_key_here "
+    "abcdefghijklmnopqrstuvwxyz 0123456789"
 )
 
 
@@ -53,12 +66,35 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def novelty(text: str, start: int, end: int) -> float:
-    """Compressed bytes that the span adds for each of its characters, to a
-    compressor that knows common identifiers and the text around the span."""
-    known = f"{IDENTIFIERS} {text[end : end + AROUND]} {text[max(0, start - AROUND) : start]}".encode("utf-8", "replace")
-    primed = zstandard.ZstdCompressionDict(known, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    size = lambda x: len(zstandard.ZstdCompressor(level=3, dict_data=primed, write_checksum=False).compress(x.encode("utf-8", "replace")))
-    return (size(text[start:end]) - size("")) / (end - start)
+    """Compressed size of the span, as a share of what a random string of its length and alphabet holds.
+
+    The compressor predicts each character from those before it.  It knows common
+    identifiers and the text around the span, but no other copy of the span.
+    Upper case counts as lower case.  Random strings get over 1, as the
+    compressor's predictions don't help there.
+    """
+    span = text[start:end].lower()
+    # Far enough to see a copy whole that starts or ends within AROUND.
+    far, blank = AROUND + end - start, "\0" * len(span)
+    after = text[end : end + far].lower().replace(span, blank)[:AROUND]
+    before = text[max(0, start - far) : start].lower().replace(span, blank)[-AROUND:]
+    known = f"{IDENTIFIERS} {after} {before}".replace("\0", "")
+    count, bits = lru_cache(None)(known.count), 0.0
+    for piece in (span[i : i + PIECE] for i in range(0, len(span), PIECE)):
+        own: Counter[str] = Counter()
+        for i, letter in enumerate(piece):
+            share = 2**-ANY
+            for n in range(min(i, ORDER) + 1):
+                last = piece[i - n : i]
+                seen = count(last) + own[last] - 1 if n else len(known) + i
+                if not seen:
+                    break
+                prior = 4 if n else 20
+                share = (count(last + letter) + own[last + letter] + prior * share) / (seen + prior)
+            own.update(piece[i - n : i + 1] for n in range(min(i, ORDER) + 1))
+            bits -= math.log2(share)
+    letters = set(span)
+    return bits / len(span) / next((size for alphabet, size in ALPHABETS if letters <= alphabet), ANY)
 
 
 def novel_spans(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
