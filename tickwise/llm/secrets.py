@@ -11,9 +11,11 @@ import hashlib
 import math
 import re
 import string
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +29,12 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
 SENSITIVE = re.compile(r"passw|passphrase|secret|token|credential|private|bearer|authorization|api.?key|access.?key|signature", re.I | re.A)
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~$!@%^*-]{16,}")
-REACH = 48  # characters from a sensitive word to a candidate
+LEAST = 8  # characters of a candidate
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=~$!@%^*-]{{{LEAST},}}")
+LETTER = re.compile(r"[A-Za-z]")
+NAME = re.compile(r"[A-Za-z_-]+=")
+MAIL = re.compile(r"[A-Za-z0-9_+-]{1,14}@[A-Za-z0-9-]{1,14}\.[A-Za-z]")
+REACH = 48  # characters between a sensitive word and a candidate, on either side
 AROUND = 2000  # characters of text on each side that prime the compressor
 PIECE = 1000  # characters of a long string that are measured together
 ORDER = 3  # characters that the compressor predicts the next one from
@@ -97,19 +103,39 @@ def novelty(text: str, start: int, end: int) -> float:
     return bits / len(span) / next((size for alphabet, size in ALPHABETS if letters <= alphabet), ANY)
 
 
+def candidates(text: str) -> Iterator[tuple[int, int]]:
+    """Strings within REACH of a sensitive word; a string that contains such words is cut at them."""
+    words = [m.span() for m in SENSITIVE.finditer(text)]
+    ends = [end for _, end in words]
+    for m in CANDIDATE.finditer(text) if words else ():
+        start, end = m.span()
+        at = bisect_left(ends, start - REACH)
+        if at == len(words) or words[at][0] > end + REACH:
+            continue
+        at = bisect_left(ends, start + 1)
+        while at < len(words) and words[at][0] < end:
+            yield start, words[at][0]
+            start, at = words[at][1], at + 1
+        yield start, end
+
+
 def novel_spans(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    """Strings near a sensitive word that hardly compress and don't touch ``taken``."""
-    found: dict[int, tuple[str, int, int]] = {}
-    for word in SENSITIVE.finditer(text):
-        for m in CANDIDATE.finditer(text, word.end(), min(len(text), word.end() + REACH)):
-            start, end = m.start(), m.end()
-            while end < len(text) and CANDIDATE.fullmatch(text[start : end + 1]):
-                end += 1
-            mixed = any(c.isdigit() for c in text[start:end]) and any(c.isalpha() for c in text[start:end])
-            free = all(end <= a or b <= start for _, a, b in taken)
-            if start not in found and mixed and free and novelty(text, start, end) >= NOVEL:
-                found[start] = ("novel", start, end)
-    return list(found.values())
+    """Strings near a sensitive word that hardly compress and don't touch ``taken``.
+
+    Numbers and short mail addresses are none.  Of name=value, the value alone can be one.
+    """
+    taken, found = sorted(taken, key=lambda s: s[1]), []
+    starts, ends = [s[1] for s in taken], [*accumulate((s[2] for s in taken), max)]
+    for start, end in candidates(text):
+        before = bisect_left(starts, end)
+        if (before and ends[before - 1] > start) or (end - start < 2 * LEAST and MAIL.match(text, start)):
+            continue
+        name = NAME.match(text, start, end)
+        for at in (start, name.end()) if name else (start,):
+            if end - at >= LEAST and LETTER.search(text, at, end) and novelty(text, at, end) >= NOVEL:
+                found.append(("novel", at, end))
+                break
+    return found
 
 
 def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
