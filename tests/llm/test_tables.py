@@ -125,6 +125,20 @@ def test_mix_meets_targets(spark):
     assert mixing.mix_rates(docs.limit(0)).count() == 0
 
 
+def test_mix_takes_rows_without_an_id_of_their_own(spark):
+    rng = random.Random(4)
+    rows = [(doc_id, f"{source}{i} " + "w " * rng.randint(5, 50), source) for source, doc_id in (("a", None), ("b", 7)) for i in range(60)]
+    rows += [(100 + i, f"c{i} " + "w " * rng.randint(5, 50), "c") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    taken = {}
+    for r in mixing.mixed_documents(docs.repartition(3)).collect():
+        taken[r.source] = taken.get(r.source, 0) + len(r.text.split())
+    targets = {r.source: r.target for r in mixing.source_targets(docs.selectExpr("source", "regexp_count(text, '[^ ]+') size")).collect()}
+    assert taken.keys() == targets.keys() and all(abs(taken[x] - targets[x]) <= 5 for x in targets)
+    again = [sorted(map(str, mixing.mixed_documents(docs.repartition(n)).collect())) for n in (2, 5)]
+    assert again[0] == again[1]
+
+
 def test_pipeline_stages_keep_columns(spark):
     import corpus_pipeline
 

@@ -90,14 +90,18 @@ def balanced_copies(cells: DataFrame) -> DataFrame:
     return df.drop("tilt")
 
 
-def mix_rates(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE) -> DataFrame:
+def mix_rates(
+    documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, row: str = "doc_id", order: str = "doc_id"
+) -> DataFrame:
     """How many ``copies`` (0 to 2) of each document the mix takes.
 
-    Reads doc_id, text and source.  ``size`` is the number of words; documents
-    without words get no copy.  Equal input gives an equal result.
+    Reads text, source and the columns ``row``, which names a document in the
+    result, and ``order``, whose hash decides which of the documents of a size get
+    one copy more.  ``size`` is the number of words; documents without words get
+    no copy.  Equal input gives an equal result.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("bigint")
-    sized = written(documents.select("doc_id", "source", size.alias("size")), "mixing_sizes")
+    sized = written(documents.select(*dict.fromkeys([row, order]), "source", size.alias("size")), "mixing_sizes")
     targets = source_targets(sized, weights, share).withColumnRenamed("source", "_source")
     known = sized.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source", "source")
     cell = ["source_no", "size"]
@@ -110,21 +114,22 @@ def mix_rates(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: f
     rest = F.col("_all") % F.col("n")
     copies: Column = F.floor(F.col("_all") / F.col("n")) + (F.col("_number") < rest).cast("bigint")
     return (
-        numbered(known, cell, ["doc_id"], "_number", chunks=16)
+        numbered(known, cell, [order], "_number", chunks=16)
         .join(balanced, cell, "left")
-        .select("doc_id", "size", "source_size", "target", F.coalesce(copies, F.lit(0)).alias("copies"))
+        .select(row, "size", "source_size", "target", F.coalesce(copies, F.lit(0)).alias("copies"))
     )
 
 
 def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE) -> DataFrame:
     """The mix itself: each document as often as its number of copies says.
 
-    Rows that share a doc_id all get the smallest number that one of them got.
-    Documents with a null doc_id are left out.
+    Every row is a document of its own, also if it has no doc_id or shares it.
     """
-    copies = mix_rates(documents, weights, share).groupBy("doc_id").agg(F.min("copies").alias("_copies"))
+    own = {"_row": F.monotonically_increasing_id(), "_order": F.xxhash64("doc_id", "text")}
+    rows = written(documents.withColumns(own), "mixing_documents")
+    copies = mix_rates(rows, weights, share, "_row", "_order").select("_row", F.col("copies").alias("_copies"))
     return (
-        documents.join(copies.filter("_copies > 0"), "doc_id")
+        rows.join(copies.filter("_copies > 0"), "_row")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
         .select(*documents.columns)
     )
