@@ -56,6 +56,14 @@ def test_near_copies_by_brute_force(spark, width, percent):
     assert near_copies.near_copy_groups(docs.limit(0)).count() == 0
 
 
+def test_one_of_each_group_stays(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, text), (1, text), (2, text + " end"), (None, text), (None, "other words " + text[:60]), (None, "other words " + text[:60]), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    found = sorted(map(tuple, near_copies.drop_near_copies(docs).collect()), key=str)
+    assert found == sorted([(1, text), rows[4], (3, "")], key=str)
+
+
 def vectors(spark):
     rng = np.random.default_rng(2)
     rows = rng.normal(size=(900, 16)).astype("f4").tolist()

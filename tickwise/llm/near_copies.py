@@ -247,9 +247,17 @@ def near_copy_groups(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
 
 def drop_near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without those that a document of smaller doc_id stands for."""
-    copies = near_copy_groups(documents, width, percent).filter("component_id != doc_id").select("doc_id").distinct()
-    return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
+    """One document of each group of near copies, the one of the smallest doc_id.
+
+    Every row is a document of its own, also if it has no doc_id or shares it.
+    Documents without words all stay.
+    """
+    rows = written(documents.withColumn("_row", F.monotonically_increasing_id()), "near_copy_documents")
+    groups = near_copy_groups(rows.select(F.col("_row").alias("doc_id"), "text"), width, percent)
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = members.groupBy("component_id").agg(first.alias("_row")).select("_row")
+    return rows.join(kept, "_row", "left_semi").select(*documents.columns)
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
