@@ -32,7 +32,7 @@ def test_near_copies_by_brute_force(spark, width, percent):
     rng = random.Random(width)
     word = lambda: rng.choice("abcdefgh") + rng.choice("xyz") + str(rng.randint(0, 30))
     passage = [word() for _ in range(20)]  # many texts quote it
-    texts = [None, "", " \n", "a b", "A  B", "a", " "]
+    texts = [None, "", " \n", "a b", "A  B", "ha " * width, "ha " * (width + 1), "a", " "]
     for size in (1, 4, 6, 11, 14, 30, 60, 150, 700):
         base = [word() for _ in range(size)]
         for edits in (0, 0, 1, 2, 3, 5, 9, 14):

@@ -49,7 +49,7 @@ def shingle_set(text: bytes | None, width: int) -> np.ndarray:
     """
     words = (text or b"").lower().split()
     hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    if len(words) <= width:
+    if len(words) < width:
         return np.array([xxh3_64_intdigest(hashes.tobytes())], np.uint64)[: len(words)]
     out = hashes[: len(words) - width + 1]
     for i in range(1, width):
