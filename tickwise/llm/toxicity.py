@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType
+from pyspark.sql.types import DoubleType, LongType, StringType
 
 from tickwise.llm.tables import table, written
 
@@ -37,10 +37,10 @@ class ToxicityModel:
     start: float = -5.0
     slope: float = 0.0
 
-    def excess(self, segments: list[tuple[float, int, int]], words: int) -> float:
-        """How far the segments exceed the best one expected by chance, in nats."""
+    def above_chance(self, segments: list[tuple[float, int, int]], words: int) -> list[tuple[float, int, int]]:
+        """The segments that exceed the best one expected by chance, each with its excess in nats."""
         chance = math.log(max(words, 1) + 1)
-        return sum(max(0.0, self.scale * s - chance) for s, _, _ in segments)
+        return [(self.scale * s - chance, start, end) for s, start, end in segments if self.scale * s > chance]
 
     def score(self, excess: float) -> float:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.start + self.slope * math.log1p(excess)))))
@@ -89,17 +89,28 @@ def maximal_segments(scores: Iterable[float]) -> list[tuple[float, int, int]]:
 def toxic_segments(text: str | None, scores: WordScores) -> tuple[list[tuple[float, int, int]], int]:
     """A text's maximal segments, by word, and its number of words.
 
-    A word tells at its first occurrence; repeating it adds nothing.
+    A word adds nothing where it stood shortly before: where fewer neutral words
+    lie between than cost as much as it scores.  So no segment grows by one
+    word's repetition, but a later passage counts in full.
     """
     words = WORD.findall((text or "").lower())
-    each, told = list(map(scores.__getitem__, words)), set()
+    each, last = list(map(scores.__getitem__, words)), {}
     for i in [i for i, score in enumerate(each) if score > 0]:
-        if words[i] in told:
+        if words[i] in last and (last[words[i]] - i) * NEUTRAL < each[i]:
             each[i] = NEUTRAL
-        told.add(words[i])
+        last[words[i]] = i
     return (maximal_segments(each) if each and max(each) > 0 else []), len(words)
 
 
+def passages(text: str, segments: list[tuple[float, int, int]]) -> str:
+    """The segments' places in the text, start:end in code points, end exclusive."""
+    if not segments:
+        return ""
+    words = [m.span() for m in WORD.finditer(text.lower())]
+    place = [i for i, letter in enumerate(text) for _ in letter.lower()]  # one letter can become two
+    return ",".join(f"{place[words[start][0]]}:{place[words[end - 1][1] - 1] + 1}" for _, start, end in segments)
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, learn: Column, per_label: int) -> DataFrame:
     """Up to ``per_label`` texts of each label, by a hash of doc_id, one of each
     group of near copies: they share the least hash of three words in a row."""
@@ -190,14 +201,14 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, learn: Column | None =
 
 def score_texts(documents: DataFrame, model: ToxicityModel, keep_text: bool = False) -> DataFrame:
     """Add to each row, whole ``text`` read: its number of ``words``, its ``best``
-    segment's score, the ``excess`` of all its segments over chance, and the
-    ``score``, from 0 to 1.
+    segment's score, the ``excess`` of all its segments over chance, the ``score``,
+    from 0 to 1, and the ``spans`` of the segments above chance (see :func:`passages`).
 
     Null texts and texts without words score as texts without a toxic passage.
     Other columns are kept, ``text`` only with ``keep_text``; those with a new
     column's name are replaced.
     """
-    new = ["words", "best", "excess", "score"]
+    new = {"words": LongType(), "best": DoubleType(), "excess": DoubleType(), "score": DoubleType(), "spans": StringType()}
     kept = [c for c in documents.columns if c not in new and (keep_text or c != "text")]
     shared = documents.sparkSession.sparkContext.broadcast(model)  # at most 50,000 words
 
@@ -207,18 +218,22 @@ def score_texts(documents: DataFrame, model: ToxicityModel, keep_text: bool = Fa
         for batch in batches:
             rows = []
             for text in batch.column("text"):
-                segments, words = toxic_segments(text.as_py(), scores)
-                excess = model.excess(segments, words)
-                rows.append((words, max((s for s, _, _ in segments), default=0.0), excess, model.score(excess)))
-            columns = list(zip(*rows, strict=True)) or [()] * 4
+                text = text.as_py()
+                segments, words = toxic_segments(text, scores)
+                found = model.above_chance(segments, words)
+                excess = sum(x for x, _, _ in found)
+                best = max((s for s, _, _ in segments), default=0.0)
+                rows.append((words, best, float(excess), model.score(excess), passages(text, found)))
+            columns = list(zip(*rows, strict=True)) or [()] * len(new)
+            kinds = [pa.int64(), pa.float64(), pa.float64(), pa.float64(), pa.string()]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), pa.array(columns[0], pa.int64()), *(pa.array(c, pa.float64()) for c in columns[1:])],
+                [*(batch.column(c) for c in kept), *map(pa.array, columns, kinds)],
                 [*kept, *new],
             )
 
     schema = documents.select(*kept).schema
-    for name in new:
-        schema = schema.add(name, LongType() if name == "words" else DoubleType())
+    for name, kind in new.items():
+        schema = schema.add(name, kind)
     return documents.select(*dict.fromkeys([*kept, "text"])).mapInArrow(scored, schema)
 
 
@@ -228,5 +243,5 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     model = fit_toxicity(documents, labels, ~held_out)
     return score_texts(documents.select("doc_id", "text"), model).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans"
     )
