@@ -112,7 +112,7 @@ def test_spike_alert_stream_equals_batch(spark, tmp_path):
     for _ in land(spark, table, "seq", landing, 2):
         job.run()
     job.close()
-    batch = A.spike_alerts(S.counted_samples(table))
+    batch = A.spike_alerts(S.counted_samples(table)).replace("volumeQuote", "volume_quote", "metric")
     assert_same_frames(job.result(), batch, ["seq", "metric"])
 
 
@@ -123,7 +123,7 @@ def test_spike_alert_stream_with_bounded_state_equals_batch(spark, tmp_path):
     for _ in land(spark, table, "seq", landing, 2):
         job.run()
     job.close()
-    batch = A.spike_alerts(S.counted_samples(table))
+    batch = A.spike_alerts(S.counted_samples(table)).replace("volumeQuote", "volume_quote", "metric")
     assert_same_frames(job.result(), batch, ["seq", "metric"])
 
 

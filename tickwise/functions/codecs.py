@@ -51,12 +51,8 @@ SNAPSHOT_BODY = (
     f"volume: {DEC}, volumeQuote: {DEC}>>, "
     f"allowance struct<cost: {DEC}, remaining: {DEC}>"
 )
-SNAPSHOT_ENVELOPE = f"result map<string, string>, allowance struct<cost: {DEC}, remaining: {DEC}>"
-# The same measures as doubles: non-null here but null in SNAPSHOT_BODY means
-# the number is present but outside the decimal range.
-SNAPSHOT_BODY_RANGE = (
-    "result map<string, struct<price: struct<last: double>, volume: double, volumeQuote: double>>"
-)
+# The same body with its entries as they are, whatever their shape.
+SNAPSHOT_ENTRIES = f"result map<string, variant>, allowance struct<cost: {DEC}, remaining: {DEC}>"
 
 _NUMERIC_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 
@@ -68,11 +64,15 @@ def _as_col(c: Column | str) -> Column:
 def is_json_object(text: Column | str) -> Column:
     """True when ``text`` is one complete JSON object and nothing else.
 
-    As the only element of an array it can have no text after it, which
-    ``json_object_keys`` would overlook.
+    ``json_object_keys`` overlooks text after the object.  Such text would come
+    between the object and a second element, the text's own hash, when both are
+    read as an array.
     """
-    alone = F.from_json(F.concat(F.lit("["), _as_col(text), F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
-    return F.json_object_keys(_as_col(text)).isNotNull() & F.coalesce(F.size(alone) == 1, F.lit(False))
+    end = F.xxhash64(_as_col(text)).cast("string")
+    pair = F.concat(F.lit("["), _as_col(text), F.lit(',"'), end, F.lit('"]'))
+    read = F.from_json(pair, "array<string>", {"allowSingleQuotes": "false"})
+    alone = F.coalesce((F.size(read) == 2) & (F.get(read, 1) == end), F.lit(False))
+    return F.json_object_keys(_as_col(text)).isNotNull() & alone
 
 
 def is_missing_or_null(field: Column) -> Column:

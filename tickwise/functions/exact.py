@@ -72,6 +72,36 @@ def mean_as_double(whole_total: Column | str, frac_total: Column | str, count: C
     return total / _as_col(count).cast("double")
 
 
+def exact_mean(whole_total: Column | str, frac_total: Column | str, count: Column | str) -> Column:
+    """The mean ``(whole + frac) / count`` as ``struct<whole, digits, rest>``, which sorts as the mean does.
+
+    ``whole`` is its floor, ``digits`` the next 18 digits and ``rest`` the share of one unit
+    of the last digit, so equal means are equal whatever their counts.
+    """
+    n = _as_col(count).cast(_COUNT_T)
+    total = _as_col(whole_total).cast("decimal(38,0)")
+    left = F.pmod(total, n)
+    whole = ((total - left) / n).cast("decimal(38,0)")
+    # What is left is below twice the count; in units of the 18th digit it is an integer.
+    units = ((left.cast("decimal(13,0)") + _as_col(frac_total).cast(_FRAC_TOTAL_T)) * F.expr("CAST(1e18 AS DECIMAL(19,0))")).cast("decimal(38,0)")
+    part = F.pmod(units, n)
+    digits = ((units - part) / n).cast("decimal(38,0)")
+    one = F.expr("CAST(1e18 AS DECIMAL(19,0))")
+    return F.struct(
+        (whole + F.floor(digits / one)).cast("decimal(38,0)").alias("whole"),
+        F.pmod(digits, one).cast("decimal(19,0)").alias("digits"),
+        (part.cast("double") / n.cast("double")).alias("rest"),
+    )
+
+
+def exact_mean_as_double(mean: Column) -> Column:
+    """A mean from :func:`exact_mean` as double; equal means give equal doubles."""
+    fraction = (mean["digits"] / F.expr("CAST(1e18 AS DECIMAL(19,0))")).cast("decimal(19,18)")
+    below = (mean["whole"] < 0) & (fraction > 0)
+    up = F.when(below, F.lit(1)).otherwise(F.lit(0))
+    return (mean["whole"] + up).cast("double") + ((fraction - up).cast("double") + mean["rest"] * 1e-18)
+
+
 def exceeds_multiple(
     value: Column | str,
     factor: int,

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tickwise import MEASURES
 from tickwise.functions.exact import exact_sum, exceeds_multiple, exceeds_multiple_of, mean_as_double
 from tickwise.functions.keys import key_market
-from tickwise.functions.time import seconds_between, utc_date, window_start, with_window
+from tickwise.functions.time import duration_micros, seconds_between, utc_date, window_start, with_window
+from tickwise.operators.scans import reduce_runs
 
 NOTICE_METRICS = ("price", "volume", "volumeQuote")
 
@@ -75,12 +76,12 @@ def spike_alerts(counted: DataFrame, factor: int = 3, size: str = "1 hour") -> D
     candidates = F.array(
         *[
             F.struct(
-                F.lit(m).alias("metric"),
+                F.lit(name).alias("metric"),
                 F.col(m).alias("value"),
                 mean_as_double(f"_b_{m}__w", f"_b_{m}__f", "_n").alias("baseline"),
                 exceeds_multiple(m, factor, f"_b_{m}__w", f"_b_{m}__f", "_n").alias("spike"),
             )
-            for m in MEASURES
+            for m, name in zip(MEASURES, NOTICE_METRICS)
         ]
     )
     return (
@@ -143,15 +144,69 @@ def latency(notices: DataFrame, late_seconds: float = 60.0, size: str = "1 hour"
     )
 
 
+def measure_name(metric: Column | str) -> Column:
+    """The published name of a measure, whichever way a producer spells it; other names stay."""
+    stored = F.col(metric) if isinstance(metric, str) else metric
+    plain = F.replace(F.lower(stored), F.lit("_"), F.lit(""))
+    return F.coalesce(*[F.when(plain == n.lower(), F.lit(n)) for n in NOTICE_METRICS], stored)
+
+
+def incidents(notices: DataFrame, gap: str = "15 minutes") -> DataFrame:
+    """One row per unbroken run of spikes of a key and measure.
+
+    A notice belongs to the run of the one before it if it comes at most ``gap`` later.
+    """
+    width = duration_micros(gap)
+    at = lambda row: F.unix_micros(row["ts"])
+    ratio = F.when(F.col("baseline") > 0, F.col("value").cast("double") / F.col("baseline").cast("double"))
+    return reduce_runs(
+        notices.select("key", measure_name("metric").alias("measure"), "ts", "notice_id", "value", "baseline"),
+        by=["key", "measure"],
+        order=["ts", "notice_id"],
+        opens=lambda previous, row: at(row) - at(previous) > width,
+        state=["ts"],
+        chunk=window_start("ts", "1 hour"),
+        partial=[
+            F.min("ts").alias("_from"),
+            F.max("ts").alias("_to"),
+            F.count(F.lit(1)).alias("_n"),
+            F.max("value").alias("_peak"),
+            F.max(ratio).alias("_ratio"),
+        ],
+        final=[
+            F.min("_from").alias("started_at"),
+            F.max("_to").alias("ended_at"),
+            F.sum("_n").alias("notices"),
+            F.max("_peak").alias("peak_value"),
+            F.max("_ratio").alias("peak_ratio"),
+        ],
+    ).drop("run")
+
+
+def reconcile_notices(alerts: DataFrame, notices: DataFrame) -> DataFrame:
+    """Alerts that the samples call for against notices that were published.
+
+    They belong together by key, time, measure and value.  Both sides are counted in one
+    aggregation, so nothing is joined.
+    """
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    columns = ["key", "ts", measure_name("metric").alias("measure"), "value"]
+    both = alerts.select(*columns, one.alias("a"), none.alias("n")).unionByName(
+        notices.select(*columns, none.alias("a"), one.alias("n"))
+    )
+    counted = both.groupBy("key", "ts", "measure", "value").agg(F.sum("a").alias("alerts"), F.sum("n").alias("notices"))
+    status = F.when(F.col("notices") == 0, "missed").when(F.col("alerts") == 0, "unfounded").otherwise("delivered")
+    return counted.withColumn("status", status)
+
+
 def notice_context(notices: DataFrame, stored: DataFrame, hours: int = 24) -> DataFrame:
     """Each notice with its key's usual level in the ``hours`` before the notice's hour.
 
     The level comes from stored hourly statistics and is worked out once per key,
     hour and measure.  Notices without stored hours have ``hours`` 0 and nulls.
     """
-    names = {"price": "price", "volume": "volume", "volume_quote": "volumeQuote"}
-    metric = F.replace(F.lower("metric"), F.lit("_"), F.lit(""))
-    measure = F.coalesce(*[F.when(metric == n.lower(), F.lit(n)) for n in names.values()])
+    names = dict(zip(MEASURES, NOTICE_METRICS))
+    measure = F.when(measure_name("metric").isin(list(NOTICE_METRICS)), measure_name("metric"))
     timed = notices.withColumn("measure", measure).withColumn("_hour", window_start("ts", "1 hour"))
     before = F.explode(F.transform(F.sequence(F.lit(1), F.lit(hours)), lambda h: F.unix_micros("_hour") - h * 3_600_000_000))
     asked = timed.select("key", "_hour").distinct().withColumn("_at", before)

@@ -9,6 +9,11 @@ side and a hot key's many revisions never meet in one task as raw rows.
 
 from __future__ import annotations
 
+import os
+import uuid
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -159,14 +164,19 @@ def lookup(
     markets: list[str] | None = None,
     instruments: list[str] | None = None,
     instrument_suffix: str | None = None,
+    keys: list[str] | None = None,
 ) -> DataFrame:
     """Stored rows with ``start <= window_start < end`` whose key's market and
-    instrument pass the filters (``None`` passes all).  On a table written by
-    UTC date the range also prunes date partitions."""
+    instrument pass the filters (``None`` passes all).  On the stored table the
+    range prunes date partitions, and keys and markets skip files and row groups."""
     cond = (F.col("window_start") >= F.lit(start)) & (F.col("window_start") < F.lit(end))
-    km, ki = key_market("key"), key_instrument("key")
+    ki = key_instrument("key")
     if markets is not None:
-        cond = cond & km.isin(markets)
+        # The prefixes reach the Parquet scan, where a computed market doesn't.
+        prefixes = [F.col("key").startswith(f"{m}:") for m in markets]
+        cond = cond & reduce(or_, prefixes, F.lit(False))
+    if keys is not None:
+        cond = cond & F.col("key").isin(keys)
     if instruments is not None:
         cond = cond & ki.isin(instruments)
     if instrument_suffix is not None:
@@ -217,31 +227,40 @@ def with_exact_means(records: DataFrame) -> DataFrame:
     )
 
 
-def upsert_statistics(spark, changes: DataFrame, table: str, staging_root: str) -> None:
+def merged_revisions(rows: DataFrame) -> DataFrame:
+    """Of the rows of each key and window, the one with the greatest source position."""
+    order = F.struct("emitted_at", "source_partition", "source_offset")
+    keep = [c for c in rows.columns if c not in ("key", "window_start")]
+    latest = rows.groupBy("key", "window_start").agg(F.max_by(F.struct(*keep), order).alias("_r"))
+    return latest.select("key", "window_start", *[F.col(f"_r.{c}").alias(c) for c in keep])
+
+
+def upsert_statistics(spark, changes: DataFrame, table: str, staging_root: str) -> list:
     """Fold ``changes`` (rows shaped like :func:`latest_revisions`) into the
-    date-partitioned stored table at ``table``.
+    date-partitioned stored table at ``table``; returns the UTC dates rewritten.
 
-    Only the UTC dates present in ``changes`` are read back (partition
-    pruning on ``date``), merged by greatest ``(emitted_at, source_partition,
-    source_offset)`` and rewritten; a replayed or older revision leaves the
-    table as it was.
+    ``changes`` are computed once, into a staging folder.  Only their dates are
+    read back from the table and rewritten; a replayed or older revision leaves
+    the table as it was.  Within a date, each file holds a range of keys in order,
+    so that a lookup by key or market skips the other files and row groups.
     """
-    from tickwise.sources.sinks import folder_exists, replace_partitions, with_date
+    from tickwise.sources.sinks import folder_exists, overwrite_partitions, remove_own_folder, with_date
 
+    staging = os.path.join(staging_root, f"staging-{uuid.uuid4().hex}")
     fresh = with_date(changes, "window_start")
+    fresh.write.mode("errorifexists").parquet(staging)
+    rows = staged = spark.read.schema(fresh.schema).parquet(staging)
+    # The touched dates: at most one per calendar day in the batch.
+    dates = [r["date"] for r in staged.select("date").distinct().collect()]
     if folder_exists(spark, table):
-        # The touched dates: at most one per calendar day in the batch.
-        dates = [r["date"] for r in fresh.select("date").distinct().collect()]
         stored = spark.read.schema(fresh.schema).parquet(table).where(F.col("date").isin(dates))
-        fresh = stored.unionByName(fresh)
-    order = F.struct("emitted_at", "source_partition", "source_offset")
-    keep = [c for c in fresh.columns if c not in ("key", "window_start")]
-    merged = (
-        fresh.groupBy("key", "window_start")
-        .agg(F.max_by(F.struct(*keep), order).alias("_r"))
-        .select("key", "window_start", *[F.col(f"_r.{c}").alias(c) for c in keep])
-    )
-    replace_partitions(spark, merged, table, "date", staging_root)
+        rows = merged_revisions(stored.unionByName(staged))
+    if dates:
+        # New files replace a date's old ones only when all of them are written.
+        ranged = rows.repartitionByRange("date", "key").sortWithinPartitions("date", "key", "window_start")
+        overwrite_partitions(ranged, table, "date")
+    remove_own_folder(spark, staging)
+    return dates
 
 
 def read_stored(spark, table: str) -> DataFrame:
@@ -294,20 +313,11 @@ def reconcile(stored: DataFrame, computed: DataFrame, rel: float = 1e-9) -> Data
     return joined.select("key", "window_start", status.alias("status"))
 
 
-def lookup_stored_table(
-    spark,
-    table: str,
-    start,
-    end,
-    markets: list[str] | None = None,
-    instruments: list[str] | None = None,
-    instrument_suffix: str | None = None,
-) -> DataFrame:
-    """:func:`lookup` over the stored table at ``table``, reading only the
-    UTC date partitions that can hold windows in ``[start, end)``."""
+def lookup_stored_table(spark, table: str, start, end, **filters) -> DataFrame:
+    """:func:`lookup` with its ``filters`` over the stored table at ``table``, reading
+    only the UTC date partitions that can hold windows in ``[start, end)``."""
     from tickwise.functions.time import utc_date
 
     stored = spark.read.parquet(table)
     days = (F.col("date") >= utc_date(F.lit(start))) & (F.col("date") <= utc_date(F.lit(end)))
-    rows = lookup(stored.where(days), start, end, markets, instruments, instrument_suffix)
-    return rows.select(*STORED_COLUMNS)
+    return lookup(stored.where(days), start, end, **filters).select(*STORED_COLUMNS)

@@ -88,10 +88,12 @@ def decode_samples(records: DataFrame) -> DataFrame:
 
 
 def message_rejects(records: DataFrame) -> DataFrame:
-    """Messages that do not decode, with the first reason."""
-    return rows_where(with_sample_decoding(records), F.col("reason").isNotNull()).select(
-        "partition", "offset", "key", "reason", "timestamp"
-    )
+    """Messages that do not decode, with the first reason.
+
+    ``records`` may hold copies; only those of rejected messages are shuffled to remove them.
+    """
+    rejects = rows_where(with_sample_decoding(records), F.col("reason").isNotNull())
+    return rejects.select("partition", "offset", "key", "reason", "timestamp").distinct()
 
 
 def first_copies(records: DataFrame) -> DataFrame:

@@ -20,28 +20,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise import MEASURES
+from tickwise.functions.keys import key_instrument, key_is_valid, key_market
+from tickwise.functions.time import utc_date
 
 
-def _usable(m: str):
+def _usable(m: str, skip_empty: bool):
+    known = F.col(f"{m}_count") > 0 if skip_empty else F.lit(True)
     return (
-        F.col(f"{m}_count").isNotNull()
+        known
+        & F.col(f"{m}_count").isNotNull()
         & F.col(f"{m}_mean").isNotNull()
         & F.col(f"{m}_stddev").isNotNull()
     )
 
 
-def pool(stored: DataFrame, by: list[str], measures=MEASURES) -> DataFrame:
+def pool(stored: DataFrame, by: list[str], measures=MEASURES, skip_empty: bool = False) -> DataFrame:
     """Pooled count, min, max, mean and stddev per group ``by``.
 
-    Per measure, rows with a null count, mean or stddev are left out; a
+    Per measure, rows with a null count, mean or stddev are left out, with
+    ``skip_empty`` also those with a count of 0; a
     measure with no usable row in a group has null outputs.  Grouping columns
     are compared null-safely, so null can stand for "all" in a cube.
     """
     first_aggs = []
     for m in measures:
-        n = F.when(_usable(m), F.col(f"{m}_count").cast("double"))
+        ok = _usable(m, skip_empty)
+        n = F.when(ok, F.col(f"{m}_count").cast("double"))
         first_aggs += [
-            F.sum(F.when(_usable(m), F.col(f"{m}_count"))).alias(f"_N_{m}"),
+            F.sum(F.when(ok, F.col(f"{m}_count"))).alias(f"_N_{m}"),
             F.try_divide(F.sum(n * F.col(f"{m}_mean")), F.sum(n)).alias(f"_M_{m}"),
         ]
     centres = stored.groupBy(*by).agg(*first_aggs)
@@ -55,7 +61,7 @@ def pool(stored: DataFrame, by: list[str], measures=MEASURES) -> DataFrame:
 
     second_aggs = []
     for m in measures:
-        ok = _usable(m)
+        ok = _usable(m, skip_empty)
         n = F.col(f"{m}_count").cast("double")
         dev = F.col(f"{m}_mean") - F.col(f"_M_{m}")
         spread = n * (F.col(f"{m}_stddev") * F.col(f"{m}_stddev") + dev * dev)
@@ -82,3 +88,20 @@ def with_grouping_sets(stored: DataFrame, dims: list[str], sets: list[list[str]]
     )
     rest = [c for c in stored.columns if c not in dims]
     return stored.select(*rest, F.inline(variants))
+
+
+def daily_cube(stored: DataFrame, skip_empty: bool = False) -> DataFrame:
+    """Per UTC day, pooled statistics of each market and instrument with all subtotals (null = all).
+
+    A day's hours are pooled first, so only one row per market, instrument and day is
+    copied for the subtotals.
+    """
+    dims = ["market", "instrument"]
+    named = (
+        stored.where(key_is_valid("key"))
+        .withColumn("market", key_market("key"))
+        .withColumn("instrument", key_instrument("key"))
+        .withColumn("day", utc_date("window_start"))
+    )
+    days = pool(named, [*dims, "day"], skip_empty=skip_empty)
+    return pool(with_grouping_sets(days, dims, [dims, ["market"], ["instrument"], []]), [*dims, "day"], skip_empty=skip_empty)

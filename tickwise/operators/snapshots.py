@@ -6,22 +6,39 @@ before the body is parsed.  A snapshot is accepted when its status is 200 and
 its body is a complete JSON object whose ``result`` is an object.  All work on
 a body happens inside its row (no shuffle): a key repeated in one body keeps
 its last occurrence by an in-row array filter.
+
+A body is read twice.  Read with its exact types, every number keeps all its
+digits, but one entry of another shape spoils the whole body.  Read with entries
+as variants, each entry stands alone and a number differs from a text, but
+numbers with an exponent become doubles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.codecs import SNAPSHOT_BODY, SNAPSHOT_BODY_RANGE, SNAPSHOT_ENVELOPE, is_json_object
+from tickwise.functions.codecs import SNAPSHOT_BODY, SNAPSHOT_ENTRIES, is_json_number, is_json_object
+from tickwise.functions.exact import DEC
 from tickwise.functions.keys import key_instrument, key_is_valid, key_market
 from tickwise.functions.time import utc_date
 from tickwise.operators.rows import rows_where
 
-# One entry of a parsed body: the map key, the exact summary and its measures as doubles.
-_V = SNAPSHOT_BODY[SNAPSHOT_BODY.index("struct<") : SNAPSHOT_BODY.rindex(">>,")+1]
-_R = SNAPSHOT_BODY_RANGE[SNAPSHOT_BODY_RANGE.index("struct<") : SNAPSHOT_BODY_RANGE.rindex(">")]
-ENTRY_TYPE = f"struct<key: string, v: {_V}, r: {_R}>"
+# Where each field of an entry stands in its summary.
+ENTRY_FIELDS = {
+    "last": "price.last",
+    "high": "price.high",
+    "low": "price.low",
+    "change_percentage": "price.change.percentage",
+    "change_absolute": "price.change.absolute",
+    "volume": "volume",
+    "volume_quote": "volumeQuote",
+}
+# The fields that become a sample's measures.
+SAMPLE_FIELDS = {"price": "last", "volume": "volume", "volume_quote": "volume_quote"}
+
+# ``unmeasured``: one of the measures is missing or no number.
+ENTRY_TYPE = f"struct<key: string, {', '.join(f'{f}: {DEC}' for f in ENTRY_FIELDS)}, unmeasured: boolean>"
 
 SAMPLE_COLUMNS = [
     "snapshot_id",
@@ -40,21 +57,36 @@ def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
     return snapshots.distinct()
 
 
+def _entry(exact: Column, plain: Column) -> Column:
+    """One :data:`ENTRY_TYPE` from an entry read in both ways."""
+    fields, numbers = [], {}
+    for name, path in ENTRY_FIELDS.items():
+        place = f"$.{path}"
+        numbers[name] = is_json_number(F.try_variant_get(plain["value"], place, "variant"))
+        typed = exact["value"]
+        for step in path.split("."):
+            typed = typed[step]
+        value = F.coalesce(typed, F.try_variant_get(plain["value"], place, DEC))
+        fields.append(F.when(numbers[name], value).alias(name))
+    unmeasured = F.lit(False)
+    for name in SAMPLE_FIELDS.values():
+        unmeasured = unmeasured | ~numbers[name]
+    return F.struct(plain["key"].alias("key"), *fields, unmeasured.alias("unmeasured"))
+
+
 def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     """Add ``snapshot_reason`` (``status``, ``malformed`` or null when accepted),
     ``entries`` (last occurrence per key, in body order) and the allowance."""
-    # Entries stay text at first, so one that is no object spoils only itself.
     parsed = snapshots.select(
-        "*", F.from_json("body", SNAPSHOT_ENVELOPE).alias("_b"), is_json_object("body").alias("_obj")
-    )
-    paired = F.transform(
-        F.map_entries(F.col("_b.result")),
-        lambda x: F.struct(
-            x["key"].alias("key"),
-            F.from_json(x["value"], _V).alias("v"),
-            F.from_json(x["value"], _R).alias("r"),
-        ),
+        "*",
+        F.from_json("body", SNAPSHOT_ENTRIES).alias("_b"),
+        F.from_json("body", SNAPSHOT_BODY)["result"].alias("_exact"),
+        is_json_object("body").alias("_obj"),
     )
+    # Entries come in the order of the body both times; a body that can't be
+    # read with exact types leaves that side null.
+    exact = F.coalesce(F.map_entries("_exact"), F.array())
+    paired = F.zip_with(exact, F.map_entries(F.col("_b.result")), _entry)
     # Keep the last occurrence of each key in one fold from the end of the
     # array; the fold state is the keys seen so far and the entries kept.
     # Nothing inside the lambda refers back to the parsed array, so the
@@ -103,25 +135,19 @@ def accepted(parsed: DataFrame) -> DataFrame:
 def _entry_rows(parsed: DataFrame) -> DataFrame:
     """One row per distinct key of an accepted snapshot, with its reason."""
     rows = accepted(parsed).select("snapshot_id", "fetched_at", F.inline("entries"))
-    v, r = F.col("v"), F.col("r")
-    exact = {"price": v["price"]["last"], "volume": v["volume"], "volume_quote": v["volumeQuote"]}
-    ranged = {"price": r["price"]["last"], "volume": r["volume"], "volume_quote": r["volumeQuote"]}
-    missing = F.lit(False)
     out_of_range = F.lit(False)
-    for m in exact:
-        missing = missing | ranged[m].isNull()
-        out_of_range = out_of_range | exact[m].isNull()
+    for field in SAMPLE_FIELDS.values():
+        out_of_range = out_of_range | F.col(field).isNull()
     reason = (
         F.when(~key_is_valid("key"), F.lit("no_instrument"))
-        .when(missing, F.lit("null_measure"))
+        .when(F.col("unmeasured"), F.lit("null_measure"))
         .when(out_of_range, F.lit("out_of_range"))
     )
     return rows.select(
         "snapshot_id",
         "fetched_at",
         "key",
-        "v",
-        *[c.alias(m) for m, c in exact.items()],
+        *[F.col(field).alias(m) for m, field in SAMPLE_FIELDS.items()],
         reason.alias("reason"),
     )
 
@@ -169,19 +195,7 @@ def flatten_full(parsed: DataFrame) -> DataFrame:
     the row is kept.
     """
     rows = accepted(parsed).select("snapshot_id", "fetched_at", F.inline("entries"))
-    v = F.col("v")
-    return rows.select(
-        "snapshot_id",
-        "fetched_at",
-        "key",
-        v["price"]["last"].alias("last"),
-        v["price"]["high"].alias("high"),
-        v["price"]["low"].alias("low"),
-        v["price"]["change"]["percentage"].alias("change_percentage"),
-        v["price"]["change"]["absolute"].alias("change_absolute"),
-        v["volume"].alias("volume"),
-        v["volumeQuote"].alias("volume_quote"),
-    )
+    return rows.drop("unmeasured")
 
 
 def low_credit_report(audit: DataFrame, threshold: float = 1.0) -> DataFrame:

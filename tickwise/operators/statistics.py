@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise import MEASURES
-from tickwise.functions.exact import frac_part, mean_as_double, whole_part
+from tickwise.functions.codecs import STATS_MEASURE_FIELDS, to_json_keep_nulls
+from tickwise.functions.exact import exact_mean, exact_mean_as_double, exact_sum, frac_part, mean_as_double, whole_part
 from tickwise.functions.keys import key_instrument, key_market
 from tickwise.functions.time import window_start, with_window
 from tickwise.functions.stats import (
@@ -66,6 +67,7 @@ def window_statistics(
     measures: tuple[str, ...] = MEASURES,
     clamp_max_at_zero: bool = False,
     split_key: bool = True,
+    newest: str | None = None,
 ) -> DataFrame:
     """Count, min, max, mean and population stddev per group and time window.
 
@@ -73,9 +75,12 @@ def window_statistics(
     ``[start, start + size)`` aligned to the epoch; with ``slide`` they overlap
     and each row falls in ``size / slide`` windows.  With ``split_key`` the
     output carries ``market`` and ``instrument`` taken from the key, computed
-    once per group after the aggregation.
+    once per group after the aggregation.  ``newest`` names a column for the
+    time of the group's newest row.
     """
     aggs = [F.count(F.lit(1)).alias("sample_count")]
+    if newest:
+        aggs.append(F.max(time_col).alias(newest))
     for m in measures:
         aggs += measure_aggregates(m)
     groups, struct = grouped_by_window(samples, by, time_col, size, slide)
@@ -86,7 +91,7 @@ def window_statistics(
     cols += [*_bounds(struct), "sample_count"]
     for m in measures:
         cols += measure_outputs(m, clamp_max_at_zero=clamp_max_at_zero)
-    return grouped.select(*cols)
+    return grouped.select(*cols, *([newest] if newest else []))
 
 
 def statistics_records(hourly: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:
@@ -115,6 +120,22 @@ def statistics_records(hourly: DataFrame, measures: tuple[str, ...] = MEASURES)
     )
 
 
+def statistics_value() -> Column:
+    """The published JSON record of a row of flat statistics."""
+    summary = lambda m: F.struct(
+        F.col("sample_count").alias("count"), *[F.col(f"{m}_{f}").alias(f) for f in ("min", "max", "mean", "stddev")]
+    )
+    return to_json_keep_nulls(
+        F.struct(
+            "market",
+            "instrument",
+            F.unix_millis("window_start").alias("start"),
+            F.unix_millis("window_end").alias("end"),
+            *[summary(m).alias(f) for m, f in STATS_MEASURE_FIELDS.items()],
+        )
+    )
+
+
 def window_variance(samples: DataFrame, size: str = "1 hour", measures=MEASURES) -> DataFrame:
     """Population variance (divisor n) per key and window, 0 when values are equal."""
     aggs = [F.count(F.lit(1)).alias("sample_count")]
@@ -328,18 +349,28 @@ def price_change(samples: DataFrame, size: str = "1 hour") -> DataFrame:
     )
 
 
-def market_spread(hourly: DataFrame) -> DataFrame:
+def market_spread(samples: DataFrame, size: str = "1 hour") -> DataFrame:
     """Per product (the key after its first ``:``) and window, the markets with the
-    lowest and the highest mean price above 0, if at least two have one."""
-    price, market = F.col("price_mean"), F.col("market")
+    lowest and the highest mean price above 0, if at least two have one.
+
+    Means are compared exactly; equal ones go to the market first by code point.
+    """
+    prices = (
+        with_window(samples, "ts", size)
+        .groupBy("key", "window_start")
+        .agg(F.count(F.lit(1)).alias("_n"), *exact_sum("price", "_p"))
+        .select("key", "window_start", exact_mean("_p__w", "_p__f", "_n").alias("_mean"))
+    )
+    mean, market = F.col("_mean"), key_market("key").alias("market")
+    fields = ("whole", "digits", "rest")
+    # The highest mean is the lowest of the negated ones, so ties fall alike.
     return (
-        hourly.where(price > 0)
-        .withColumn("product", F.expr("substring(key, instr(key, ':') + 1)"))
-        .groupBy("product", "window_start")
+        prices.where((mean["whole"] > 0) | ((mean["whole"] == 0) & ((mean["digits"] > 0) | (mean["rest"] > 0))))
+        .groupBy(F.expr("substring(key, instr(key, ':') + 1)").alias("product"), "window_start")
         .agg(
             F.count(F.lit(1)).alias("markets"),
-            F.min(F.struct(price.alias("price"), market.alias("market"))).alias("_low"),
-            F.min(F.struct((-price).alias("price"), market.alias("market"))).alias("_high"),
+            F.min(F.struct(*[mean[f].alias(f) for f in fields], market)).alias("_low"),
+            F.min(F.struct(*[(-mean[f]).alias(f) for f in fields], market)).alias("_high"),
         )
         .where(F.col("markets") > 1)
         .select(
@@ -347,9 +378,9 @@ def market_spread(hourly: DataFrame) -> DataFrame:
             "window_start",
             "markets",
             F.col("_low.market").alias("low_market"),
-            F.col("_low.price").alias("low_price"),
+            exact_mean_as_double(F.col("_low")).alias("low_price"),
             F.col("_high.market").alias("high_market"),
-            (-F.col("_high.price")).alias("high_price"),
-            (-F.col("_high.price") / F.col("_low.price")).alias("price_ratio"),
+            exact_mean_as_double(F.struct(*[(-F.col("_high")[f]).alias(f) for f in fields])).alias("high_price"),
         )
+        .withColumn("price_ratio", F.col("high_price") / F.col("low_price"))
     )

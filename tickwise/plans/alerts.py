@@ -120,6 +120,20 @@ def changelog_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out).select(*cols)
 
 
+def spike_incidents(spark: SparkSession, folder: str, gap: str = "15 minutes") -> DataFrame:
+    """Spike notices bundled into one incident per unbroken run, written to a notification sink."""
+    columns = ["key", "measure", "started_at", "ended_at", "notices", "peak_value", "peak_ratio"]
+    out = os.path.join(run_folder(spark, "spike_incidents"), "incidents")
+    found = A.incidents(_notices(spark, folder), gap)
+    write_folder(found.withColumn("message", to_json_keep_nulls(F.struct(*columns))), out)
+    return spark.read.parquet(out).select(*columns)
+
+
+def notice_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Spikes nobody was told about, and notices without a spike behind them."""
+    return A.reconcile_notices(A.spike_alerts(_counted(spark, folder), factor=3), _notices(spark, folder))
+
+
 def notice_context(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Each notice with its key's usual level over the day before, from the stored statistics.
 

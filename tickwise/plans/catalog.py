@@ -38,7 +38,10 @@ JOBS: dict[str, Job] = {
     "hourly_price_change": _job(statistics.hourly_price_change, "key", "window_start"),
     "hourly_statistics_centred": _job(statistics.hourly_statistics_centred, "key", "window_start"),
     "cross_market_spread": _job(statistics.cross_market_spread, "product", "window_start"),
+    "reference_prices": _job(statistics.reference_prices, "product", "window_start"),
+    "price_comovement": _job(statistics.price_comovement, "key_a", "key_b"),
     # sample quality reports
+    "stage_coverage": _job(reports.stage_coverage, "key", "window_start"),
     "stale_key_report": _job(reports.stale_key_report, "key"),
     "sample_rejects": _job(reports.sample_rejects, "seq"),
     "key_split": _job(reports.key_split, "key"),
@@ -83,7 +86,10 @@ JOBS: dict[str, Job] = {
     "changelog_revision_counts": _job(changelog.changelog_revision_counts, "key", "window_start"),
     "changelog_regressions": _job(changelog.changelog_regressions, "partition", "offset"),
     "statistics_reconcile": _job(changelog.statistics_reconcile, "key", "window_start"),
+    "statistics_repair": _job(changelog.statistics_repair, "key", "window_start"),
     # alerts and notifications
+    "spike_incidents": _job(alerts.spike_incidents, "key", "measure", "started_at"),
+    "notice_reconcile": _job(alerts.notice_reconcile, "key", "ts", "measure", "value"),
     "previous_hour_baseline": _job(alerts.previous_hour_baseline, "seq"),
     "spike_alerts": _job(alerts.spike_alerts, "seq", "metric"),
     "changelog_spike_alerts": _job(alerts.changelog_spike_alerts, "partition", "offset", "metric"),
@@ -102,4 +108,8 @@ JOBS: dict[str, Job] = {
     "statistics_upsert_stream": _job(streams.statistics_upsert_stream, "key", "window_start"),
     "spike_alerts_stream": _job(streams.spike_alerts_stream, "seq", "metric"),
     "notification_digest_stream": _job(streams.notification_digest_stream, "window_start"),
+    "statistics_publish": _job(streams.statistics_publish, "key", "window_start"),
+    "active_monitoring": _job(streams.active_monitoring, "window_start"),
+    "final_statistics_stream": _job(streams.final_statistics_stream, "key", "window_start"),
+    "statistics_rollup_stream": _job(streams.statistics_rollup_stream, "market", "instrument", "day"),
 }

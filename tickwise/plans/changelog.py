@@ -12,7 +12,9 @@ from tickwise.operators import rollup as R
 from tickwise.operators.messages import distinct_records
 from tickwise.functions.keys import key_instrument, key_is_valid, key_market
 from tickwise.functions.time import utc_date
+from tickwise.operators.repair import repaired_statistics
 from tickwise.session import run_folder
+from tickwise.sources.sinks import overwrite_partitions, read_folder, with_date
 from tickwise.sources.tables import read_table
 
 POOLED_COLUMNS = [f"{m}_{f}" for m in ("price", "volume", "volume_quote") for f in C.STAT_FIELDS]
@@ -102,18 +104,20 @@ def statistics_rollup_instrument(spark: SparkSession, folder: str, table: str |
 
 def statistics_rollup_cube(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Daily pooled statistics by market and instrument with all subtotals (null = all)."""
-    stored = (
-        stored_statistics(spark, folder, table)
-        .where(key_is_valid("key"))
-        .withColumn("market", key_market("key"))
-        .withColumn("instrument", key_instrument("key"))
-        .withColumn("day", utc_date("window_start"))
-    )
-    dims = ["market", "instrument"]
-    expanded = R.with_grouping_sets(stored, dims, [dims, ["market"], ["instrument"], []])
-    return R.pool(expanded, ["market", "instrument", "day"]).select(
-        "market", "instrument", "day", *POOLED_COLUMNS
-    )
+    cube = R.daily_cube(stored_statistics(spark, folder, table))
+    return cube.select("market", "instrument", "day", *POOLED_COLUMNS)
+
+
+def statistics_repair(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Stored hourly statistics rebuilt so that restarted windows keep their earlier samples.
+
+    The repaired table is written by UTC date to ``out`` (a fresh run folder by default).
+    """
+    table = os.path.join(out or run_folder(spark, "statistics_repair"), "repaired")
+    repaired = repaired_statistics(_with_copies(spark, folder))
+    dated = with_date(repaired, "window_start")
+    overwrite_partitions(dated, table, "date")
+    return read_folder(spark, table, dated.schema).select(*repaired.columns)
 
 
 def changelog_revision_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions.exact import exact_sum
+from tickwise.functions.exact import exact_sum, mean_as_double
 from tickwise.functions.keys import key_instrument, key_market
 from tickwise.functions.stats import stddev_or_zero
 from tickwise.functions.time import seconds_between, utc_date, with_window
@@ -13,6 +13,7 @@ from tickwise.operators import messages as M
 from tickwise.operators import samples as S
 from tickwise.operators import snapshots as SN
 from tickwise.operators.scans import with_prior_max
+from tickwise.plans.changelog import stored_statistics
 from tickwise.sources.tables import all_samples, read_table
 
 
@@ -101,7 +102,7 @@ def top_volatile_keys(spark: SparkSession, folder: str, top: int = 10, min_sampl
         )
     )
     zero_mean = (F.floor("_p__f") == F.col("_p__f")) & (F.col("_p__w") == -F.floor("_p__f"))
-    mean = (F.col("_p__w").cast("double") + F.col("_p__f").cast("double")) / F.col("sample_count")
+    mean = mean_as_double("_p__w", "_p__f", "sample_count")
     cv = stddev_or_zero(F.col("_lo"), F.col("_hi"), F.col("_sd")) / F.abs(mean)
     qualified = per_key.where((F.col("sample_count") >= min_samples) & ~zero_mean).withColumn("price_cv", cv)
     order = Window.partitionBy("window_start").orderBy(F.desc("price_cv"), F.asc("key"))
@@ -158,7 +159,7 @@ def reject_summary_daily(spark: SparkSession, folder: str) -> DataFrame:
     snaps = SN.snapshot_rejects(
         SN.parse_snapshots(SN.distinct_snapshots(read_table(spark, folder, "market_snapshots")))
     ).select(utc_date("fetched_at").alias("day"), F.lit("snapshots").alias("source"), "reason")
-    msgs = M.message_rejects(M.distinct_records(read_table(spark, folder, "sample_messages"))).select(
+    msgs = M.message_rejects(read_table(spark, folder, "sample_messages")).select(
         utc_date("timestamp").alias("day"), F.lit("messages").alias("source"), "reason"
     )
     rows = S.sample_rejects(_samples(spark, folder)).select(
@@ -175,3 +176,22 @@ def reject_summary_daily(spark: SparkSession, folder: str) -> DataFrame:
 def stale_key_report(spark: SparkSession, folder: str, silence: str = "1 hour") -> DataFrame:
     """Keys that fell silent: their last usable sample is over an hour older than the newest of all feeds."""
     return S.stale_keys(all_samples(spark, folder), silence)
+
+
+def stage_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per key and hour, samples polled, sent and counted, and the stage that lost some."""
+    polled = SN.snapshot_samples(SN.parse_snapshots(SN.distinct_snapshots(read_table(spark, folder, "market_snapshots"))))
+    sent = M.decode_samples(M.distinct_records(read_table(spark, folder, "sample_messages")))
+    counted = stored_statistics(spark, folder).select("key", "window_start", F.coalesce("price_count", F.lit(0)).alias("counted"))
+    hour = ["key", "window_start"]
+    stages = ("polled", "sent", "counted")
+
+    def counts(df: DataFrame, stage: str) -> DataFrame:
+        return df.select(*hour, *[(F.col(s) if s == stage else F.lit(0).cast("bigint")).alias(s) for s in stages])
+
+    rows = {name: with_window(df, "ts", "1 hour").groupBy(*hour).count() for name, df in (("polled", polled), ("sent", sent))}
+    all_counts = counts(counted, "counted")
+    for name, df in rows.items():
+        all_counts = all_counts.unionByName(counts(df.withColumnRenamed("count", name), name))
+    lost = F.when(F.col("sent") < F.col("polled"), "sampler").when(F.col("counted") < F.col("sent"), "aggregator")
+    return all_counts.groupBy(*hour).agg(*[F.sum(s).alias(s) for s in stages]).withColumn("lost_at", lost)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwise.operators import snapshots as SN
 from tickwise.operators import statistics as ST
 from tickwise.session import run_folder
-from tickwise.sources.sinks import merge_partitions, read_folder, remove_own_folder, with_date, write_folder
+from tickwise.sources.sinks import append_run, folder_exists, read_runs, remove_own_folder, with_date, write_folder
 from tickwise.sources.tables import read_table
 
 
@@ -21,27 +21,37 @@ def _parsed(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Landed snapshots to typed samples, with rejects and audit rows written beside them.
 
-    Parsed snapshots are written once to the run folder, so the body is
-    parsed once for all three outputs.  Samples, rejects and audit rows are
-    added to those of earlier runs in ``out``; a snapshot that comes again
-    replaces its own rows, so rerunning over the same files adds nothing.  ``out`` is the folder holding the tables (a fresh run folder
-    under the shared folder by default).  Returns the sample rows as written.
+    ``out`` holds the tables (a fresh run folder under the shared folder by
+    default) and the ids of all snapshots taken in so far.  Only snapshots with an
+    id of their own are parsed, and their rows are appended in new files: a rerun
+    over the same files adds nothing, and no landing rewrites an earlier one.  One
+    ingest at a time may write to ``out``.  Returns all sample rows in it.
     """
     out = out or run_folder(spark, "snapshot_ingest")
-    # The parsed bodies are written once to a folder of this run, so the three
-    # outputs read them instead of parsing every body three times.
-    parsed_path = os.path.join(out, f"_parsed-{uuid.uuid4().hex}")
-    write_folder(_parsed(spark, folder), parsed_path)
+    run = f"r{uuid.uuid4().hex}"
+    landed = read_table(spark, folder, "market_snapshots")
+    if folder_exists(spark, os.path.join(out, "runs")):
+        known = read_runs(spark, out, "ingested", "snapshot_id bigint, run string")
+        landed = landed.join(known, "snapshot_id", "left_anti")
+    # Written once to a folder of this run, so that the outputs read parsed
+    # bodies instead of parsing every body again.
+    parsed_path = os.path.join(out, f"_parsed-{run}")
+    write_folder(SN.parse_snapshots(SN.distinct_snapshots(landed)), parsed_path)
     parsed = spark.read.parquet(parsed_path)
-    outputs = {
-        "samples": with_date(SN.snapshot_samples(parsed), "ts"),
-        "rejects": with_date(SN.snapshot_rejects(parsed), "fetched_at"),
-        "audit": with_date(SN.snapshot_audit(parsed), "fetched_at"),
-    }
-    for name, df in outputs.items():
-        merge_partitions(spark, df, os.path.join(out, name), "date", "snapshot_id", out)
+    samples = with_date(SN.snapshot_samples(parsed), "ts")
+    append_run(
+        spark,
+        out,
+        {
+            "samples": samples,
+            "rejects": with_date(SN.snapshot_rejects(parsed), "fetched_at"),
+            "audit": with_date(SN.snapshot_audit(parsed), "fetched_at"),
+            "ingested": parsed.select("snapshot_id"),
+        },
+        run,
+    )
     remove_own_folder(spark, parsed_path)
-    return read_folder(spark, os.path.join(out, "samples"), outputs["samples"].schema).select(*SN.SAMPLE_COLUMNS)
+    return read_runs(spark, out, "samples", samples.schema.add("run", "string")).select(*SN.SAMPLE_COLUMNS)
 
 
 def snapshot_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwise.operators import samples as S
 from tickwise.operators import statistics as ST
 from tickwise.operators.centred import centred_statistics
+from tickwise.operators import markets as MK
 from tickwise.sources.tables import all_samples, read_table
 
 
@@ -86,6 +87,16 @@ def hourly_statistics_centred(spark: SparkSession, folder: str) -> DataFrame:
     return centred_statistics(S.counted_samples(all_samples(spark, folder)))
 
 
+def reference_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product and hour, one volume-weighted price over all markets and the leading market."""
+    return MK.reference_prices(_counted(spark, folder))
+
+
+def price_comovement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per market, the correlation of hourly price changes for every pair of its keys."""
+    return MK.price_comovement(_counted(spark, folder))
+
+
 def cross_market_spread(spark: SparkSession, folder: str) -> DataFrame:
     """Per product and hour, the cheapest and the dearest market by mean price."""
-    return ST.market_spread(hourly_statistics(spark, folder))
+    return ST.market_spread(_counted(spark, folder))

@@ -38,6 +38,15 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what stands in the folder at ``path``; none if there is no folder."""
+    if not folder_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this process created in the same run."""
     jvm = spark.sparkContext._jvm
@@ -84,16 +93,28 @@ def read_folder(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def merge_partitions(
-    spark: SparkSession, df: DataFrame, path: str, partition_col: str, id_col: str, staging_root: str
-) -> None:
-    """Add ``df`` to the table at ``path``; rows whose ``id_col`` comes again
-    replace those of the earlier run, so a rerun changes nothing."""
-    # At most one value for each calendar day in ``df``.
-    touched = [r[0] for r in df.select(partition_col).distinct().collect()]
-    stored = read_folder(spark, path, df.schema).where(F.col(partition_col).isin(touched))
-    kept = stored.join(df.select(id_col).distinct(), id_col, "left_anti")
-    replace_partitions(spark, df.unionByName(kept), path, partition_col, staging_root)
+def committed_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The runs (``run``) that finished writing under ``root``, with their time."""
+    return read_folder(spark, os.path.join(root, "runs"), "run string, finished_at timestamp")
+
+
+def append_run(spark: SparkSession, root: str, tables: dict[str, DataFrame], run: str) -> None:
+    """Add one run's rows to tables under ``root``, in files of its own.
+
+    Earlier files stay as they are.  The run counts only once its name is listed,
+    which comes last, so readers never see a run that broke off.
+    """
+    for name, df in tables.items():
+        partition_by = ["date"] if "date" in df.columns else []
+        write_folder(df, os.path.join(root, name, f"run={run}"), partition_by)
+    done = spark.range(1).select(F.lit(run).alias("run"), F.current_timestamp().alias("finished_at"))
+    append_folder(done.coalesce(1), os.path.join(root, "runs"))
+
+
+def read_runs(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
+    """Table ``name`` as the finished runs of :func:`append_run` left it."""
+    rows = read_folder(spark, os.path.join(root, name), schema)
+    return rows.join(committed_runs(spark, root).select("run"), "run", "left_semi")
 
 
 def with_date(df: DataFrame, ts_col: str, name: str = "date") -> DataFrame:

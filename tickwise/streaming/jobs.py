@@ -31,8 +31,9 @@ from tickwise.operators import messages as M
 from tickwise.operators import samples as S
 from tickwise.operators import snapshots as SN
 from tickwise.operators import statistics as ST
+from tickwise.operators.rollup import daily_cube
 from tickwise.operators.rows import rows_where
-from tickwise.sources.sinks import folder_exists, read_folder
+from tickwise.sources.sinks import folder_exists, overwrite_partitions, read_folder
 from tickwise.sources.tables import SCHEMAS, read_table_stream
 
 # Event time of the end-of-input marker, later than any real event.
@@ -312,10 +313,14 @@ class StatisticsUpsertJob(StreamingJob):
                 batch_id,
             )
             revisions = rows_where(decoded, F.col("reason").isNull()).select(*C.DECODED_COLUMNS)
-            C.upsert_statistics(self.spark, C.latest_revisions(revisions), self.path("table"), self.root)
+            dates = C.upsert_statistics(self.spark, C.latest_revisions(revisions), self.path("table"), self.root)
+            self._upserted(dates)
         finally:
             batch.unpersist()
 
+    def _upserted(self, dates: list) -> None:
+        """Called with the UTC dates that a batch changed in the stored table."""
+
     def build(self) -> list:
         return [lambda: self._start(self.stream().writeStream.foreachBatch(self._write), "upsert")]
 
@@ -323,6 +328,27 @@ class StatisticsUpsertJob(StreamingJob):
         return C.read_stored(self.spark, self.path("table"))
 
 
+class StatisticsRollupJob(StatisticsUpsertJob):
+    """Daily roll-ups by market and instrument, kept up to date beside the stored table.
+
+    After a batch's revisions are in the table, the days they touch are pooled again from
+    it and replace the stored roll-ups of those days; no other day is read.  A revision
+    that was replaced thus leaves no trace, and a batch that runs again changes nothing.
+    """
+
+    def _upserted(self, dates: list) -> None:
+        if dates:
+            # The dates are those of one batch, at most one per calendar day.
+            stored = self.spark.read.parquet(self.path("table")).where(F.col("date").isin(dates))
+            overwrite_partitions(daily_cube(stored, skip_empty=True), self.path("rollups"), "day")
+
+    def result(self) -> DataFrame:
+        pooled = [c for c in C.STORED_SCHEMA.split(", ") if c.split()[0].endswith(tuple(f"_{f}" for f in C.STAT_FIELDS))]
+        columns = ["market string", "instrument string", "day date", *pooled]
+        rollups = read_folder(self.spark, self.path("rollups"), ", ".join(columns))
+        return rollups.select(*[c.split()[0] for c in columns])
+
+
 class _ClosableJob(StreamingJob):
     """An append-mode job whose windows can be closed by an end-of-input marker."""
 
@@ -333,14 +359,17 @@ class _ClosableJob(StreamingJob):
     def marker_row(self) -> dict:
         raise NotImplementedError
 
-    def with_control(self, stream: DataFrame, ts_col: str) -> DataFrame:
-        """The data stream plus the job's control folder, watermarked on ``ts_col``."""
+    def control(self) -> DataFrame:
+        """The job's control folder, where the end-of-input marker lands."""
         control_path = self.path("control")
         if not folder_exists(self.spark, control_path):
             # An empty control folder with the right schema.
             self.spark.createDataFrame([], SCHEMAS[self.table]).write.mode("ignore").parquet(control_path)
-        control = self.spark.readStream.schema(SCHEMAS[self.table]).parquet(control_path)
-        return stream.unionByName(control).withWatermark(ts_col, self.lateness)
+        return self.spark.readStream.schema(SCHEMAS[self.table]).parquet(control_path)
+
+    def with_control(self, stream: DataFrame, ts_col: str) -> DataFrame:
+        """The data stream plus the job's control folder, watermarked on ``ts_col``."""
+        return stream.unionByName(self.control()).withWatermark(ts_col, self.lateness)
 
     def close(self) -> None:
         """Declare the input complete and emit every window still open."""
