@@ -93,10 +93,13 @@ def test_lookup_of_one_key_skips_most_of_its_date(spark, tmp_path):
     many = copies.withColumn("key", F.concat(F.lit("m"), "copy", F.lit(":"), "key")).drop("copy")
     table = str(tmp_path / "table")
     # So little data would otherwise end up in one file.
-    merging = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(merging, "false")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "40"}
+    usual = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     C.upsert_statistics(spark, many, table, str(tmp_path))
-    spark.conf.set(merging, "true")
+    for name, value in usual.items():
+        spark.conf.set(name, value)
     date = os.path.join(table, "date=2024-03-04")
     read = rows = 0
     for name in (n for n in os.listdir(date) if n.endswith(".parquet")):
