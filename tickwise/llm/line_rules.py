@@ -23,7 +23,8 @@ SYMBOL = "[#*$%&|<>]"
 WINDOW = 8  # words of a repeated passage
 LEAST_WORDS = 20
 REPEATED = 30  # most per cent of words in repeated passages
-MOST_DOCUMENTS = 10  # of one host that may share a line
+MOST_DOCUMENTS = 10  # of one host that may share a line,
+MOST_SHARE = 0.001  # or this share of its documents, if that is more
 LOST = 50  # most per cent of words in such lines
 SALTS = 16
 
@@ -94,20 +95,23 @@ def text_counts(text: Column) -> Column:
     return with_value(F.array_remove(F.split(text, f"{SPACE}+"), ""), counts)
 
 
-def frequent_lines(counted: DataFrame, most_documents: int) -> DataFrame:
-    """Lines (host, hash) that stand in more than ``most_documents`` different texts of a host."""
-    texts = counted.select("host", "text_hash", F.array_distinct("lines.hash").alias("hashes"))
+def frequent_lines(counted: DataFrame, most_documents: int, most_share: float) -> DataFrame:
+    """Lines (host, hash) that stand in more different texts of a host than both limits allow."""
+    texts = counted.select("host", "text_hash", F.array_distinct("lines.hash").alias("hashes")).dropDuplicates(["host", "text_hash"])
     return (
-        texts.dropDuplicates(["host", "text_hash"])
-        .select("host", F.explode("hashes").alias("hash"))
+        texts.select("host", F.explode("hashes").alias("hash"))
         .groupBy("host", "hash")
         .agg(F.count(F.lit(1)).alias("texts"))
         .filter(F.col("texts") > most_documents)
+        .join(texts.groupBy("host").agg(F.count(F.lit(1)).alias("all_texts")), "host")
+        .filter(F.col("texts") > most_share * F.col("all_texts"))
         .select("host", "hash")
     )
 
 
-def judge_lines(documents: DataFrame, host: str, most_documents: int = MOST_DOCUMENTS, lost: int = LOST) -> DataFrame:
+def judge_lines(
+    documents: DataFrame, host: str, most_documents: int = MOST_DOCUMENTS, most_share: float = MOST_SHARE, lost: int = LOST
+) -> DataFrame:
     """Per ``row`` of ``documents`` (row, doc_id, text, and the column ``host``) the counts and verdicts.
 
     ``base_failed``: fewer than 20 words, or over 30% of them in repeated passages.  ``kept``:
@@ -120,7 +124,7 @@ def judge_lines(documents: DataFrame, host: str, most_documents: int = MOST_DOCU
 
     # A line that a third of all documents hold is dealt to several tasks.
     lines = counted.select("row", "host", F.inline("lines")).withColumn("salt", F.pmod(F.xxhash64("row"), F.lit(SALTS)))
-    frequent = frequent_lines(counted, most_documents).withColumn(
+    frequent = frequent_lines(counted, most_documents, most_share).withColumn(
         "salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SALTS - 1).cast("bigint")))
     )
     removed = (
@@ -135,16 +139,17 @@ def judge_lines(documents: DataFrame, host: str, most_documents: int = MOST_DOCU
     )
 
 
-def clean_documents(documents: DataFrame, host: str = "source", most_documents: int = MOST_DOCUMENTS, lost: int = LOST) -> DataFrame:
+def clean_documents(documents: DataFrame, host: str = "source", **limits) -> DataFrame:
     """The documents that pass, without the frequent lines of their host; all columns stay.
 
+    ``limits`` are those of :func:`judge_lines`.
     Every row is a document of its own.  Documents with a null ``host`` count as one host.
     Null and empty texts have no words and fail.
     """
     own = F.struct(*documents.columns).alias("document")
     rows = written(documents.select(F.monotonically_increasing_id().alias("row"), own), "documents")
     read = rows.select("row", *[F.col("document")[c].alias(n) for c, n in (("doc_id", "doc_id"), (host, "host"), ("text", "text"))])
-    verdicts = judge_lines(read, "host", most_documents, lost).filter("kept").select("row", "frequent")
+    verdicts = judge_lines(read, "host", **limits).filter("kept").select("row", "frequent")
     text = F.col("document.text")
     rest = F.filter(F.split(text, "\n"), lambda line: ~(line.rlike(WORD) & F.array_contains("frequent", line_hash(line))))
     cleaned = F.when(F.col("frequent").isNull(), text).otherwise(F.array_join(rest, "\n"))
@@ -154,5 +159,5 @@ def clean_documents(documents: DataFrame, host: str = "source", most_documents:
 
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdicts for all ``documents``, with their source as the host."""
-    documents = table(spark, folder, "documents").select("doc_id", "source", "text").withColumn("row", F.col("doc_id"))
+    documents = table(spark, folder, "documents").select("doc_id", "source", "text").withColumn("row", F.monotonically_increasing_id())
     return judge_lines(documents, "source").drop("row", "frequent")
