@@ -26,11 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType
 
 from tickwise.llm.tables import table, written
-from tickwise.llm.tokens import byte_letters, text_encoder
+from tickwise.llm.tokens import TextEncoder, byte_letters
 
 # Before spaces that follow something else: no piece has a space after its first other character.
 CUT = re.compile(r"(?<=[^ ])(?= )")
-BATCH = 4_000_000  # characters whose tokens are joined together; one text may be longer
+BATCH = 1_000_000  # characters whose tokens are joined together; one text may be longer
+WORDS = 200_000  # words whose tokens a worker remembers, on each side
 DISTINCT = 1_000_000  # pairs that a task counts before it passes them on
 FREQUENT = 1 << 19  # most pairs whose counts every task gets
 
@@ -41,7 +42,7 @@ class PieceEncoder(dict):
     Ids are unsigned 32-bit integers.  ``words`` bounds the dictionary.
     """
 
-    def __init__(self, path: str, words: int = 1_000_000):
+    def __init__(self, path: str, words: int):
         from sentencepiece import SentencePieceProcessor
 
         super().__init__()
@@ -72,7 +73,7 @@ class Vocabulary:
 @lru_cache(maxsize=1)
 def tokenizers(byte_path: str, piece_path: str):
     """Both encoders with their vocabularies, once for each worker process."""
-    a, b = text_encoder(byte_path, keeps_space=True), PieceEncoder(piece_path)
+    a, b = TextEncoder(byte_path, keeps_space=True, words=WORDS), PieceEncoder(piece_path, WORDS)
     byte_of = {letter: byte for byte, letter in byte_letters().items()}
     known = a.tokenizer.get_vocab_size()
     own = [bytes(byte_of.get(c, 0) for c in a.tokenizer.id_to_token(i)) for i in range(known)]
