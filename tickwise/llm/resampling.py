@@ -27,7 +27,7 @@ WORDS = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 LONGEST = 3  # words in a run
 BUCKETS = 10_000
-BLOCK = 1_000_000  # characters that are split at once
+BLOCK = 20_000  # characters that are split at once
 
 
 @lru_cache(maxsize=1)
@@ -49,7 +49,7 @@ def word_blocks(text: str | None) -> Iterator[str]:
 
 def run_buckets(text: str | None) -> tuple[int, np.ndarray]:
     """The number of words, and the bucket of every run of words in the text."""
-    n_words, tail, found = 0, [], []
+    n_words, tail, found = 0, [], [np.empty(0, np.uint32)]
     for block in word_blocks(text):
         words = [w.encode() for w, _ in word_splitter().pre_tokenize_str(block)]
         n_words += len(words)
@@ -61,10 +61,10 @@ def run_buckets(text: str | None) -> tuple[int, np.ndarray]:
         ends = ends.tolist()
         for more in range(LONGEST):
             first = max(known - more, 0)
-            runs = zip(starts[first : len(words) - more], ends[first + more :])
-            found += [crc32(joined[a:b]) for a, b in runs]
+            runs = map(slice, starts[first : len(words) - more], ends[first + more :])
+            found.append(np.fromiter(map(crc32, map(joined.__getitem__, runs)), np.uint32))
         tail = words[1 - LONGEST :]
-    return n_words, np.array(found, np.int64) % BUCKETS
+    return n_words, np.concatenate(found) % np.uint32(BUCKETS)
 
 
 def hashed_runs(texts: DataFrame, *kept: str) -> DataFrame:
