@@ -1,8 +1,8 @@
 """Find secrets in texts: by their form, and by how little they compress.
 
 Passwords that follow no known form still stand out: next to a word such as
-"credential", a string that neither the text around it nor common identifiers
-help to compress was most likely drawn at random.
+"credential", a string that zstandard can't shorten, though it knows the text
+around it and common identifiers, was most likely drawn at random.
 """
 
 from __future__ import annotations
@@ -12,12 +12,11 @@ import math
 import re
 import string
 from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import accumulate
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType
 
@@ -36,16 +35,29 @@ NAME = re.compile(r"[A-Za-z_-]+=")
 MAIL = re.compile(r"[A-Za-z0-9_+-]{1,14}@[A-Za-z0-9-]{1,14}\.[A-Za-z]")
 REACH = 48  # characters between a sensitive word and a candidate, on either side
 AROUND = 2000  # characters of text on each side that prime the compressor
-PIECE = 1000  # characters of a long string that are measured together
-ORDER = 3  # characters that the compressor predicts the next one from
-NOVEL = 1.2  # compressed size, as a share of what a random string holds
+PIECE = 64  # characters of a long string that are measured together
+LEADS = 7  # measurements of each piece; sizes are whole bytes, their mean is finer
+NOVEL = 1.25  # compressed size, as a share of what a random string holds
+# The same for short strings that are built like a word.
+WORD = re.compile(r"[A-Z]?[a-z]{,15}|[A-Z]{,15}")
+NOVEL_WORD = 1.5
 
 # Bits in each character of a random string, by the characters that it draws from.
 ALPHABETS = [
     (frozenset(letters), math.log2(len(letters)))
-    for letters in (string.digits, string.digits + "abcdef", string.ascii_lowercase, string.digits + string.ascii_lowercase)
+    for letters in (
+        string.digits,
+        string.digits + "abcdef",
+        string.ascii_lowercase,
+        string.digits + string.ascii_lowercase,
+        string.ascii_letters,
+    )
 ]
-ANY = math.log2(50)
+ANY = math.log2(64)
+
+COMPRESSION = zstandard.ZstdCompressionParameters.from_level(
+    6, strategy=zstandard.STRATEGY_LAZY2, min_match=5, window_log=14, write_content_size=False, write_dict_id=False
+)
 
 IDENTIFIERS = (
     "abstract access account address application argument array assert async attribute authorization await base64 boolean "
@@ -72,35 +84,32 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def novelty(text: str, start: int, end: int) -> float:
-    """Compressed size of the span, as a share of what a random string of its length and alphabet holds.
+    """Bytes that the span adds to a compressed text, as a share of what a random string of its length and alphabet holds.
 
-    The compressor predicts each character from those before it.  It knows common
-    identifiers and the text around the span, but no other copy of the span.
-    Upper case counts as lower case.  Random strings get over 1, as the
-    compressor's predictions don't help there.
+    The compressor's dictionary holds common identifiers and the text around the
+    span, but no other copy of the span.  The span follows scattered letters of the
+    dictionary, so that frequent letters are short, too.  Upper case
+    alone counts as lower case.
     """
-    span = text[start:end].lower()
+    span = text[start:end]
     # Far enough to see a copy whole that starts or ends within AROUND.
     far, blank = AROUND + end - start, "\0" * len(span)
-    after = text[end : end + far].lower().replace(span, blank)[:AROUND]
-    before = text[max(0, start - far) : start].lower().replace(span, blank)[-AROUND:]
+    after = text[end : end + far].replace(span, blank)[:AROUND]
+    before = text[max(0, start - far) : start].replace(span, blank)[-AROUND:]
     known = f"{IDENTIFIERS} {after} {before}".replace("\0", "")
-    count, bits = lru_cache(None)(known.count), 0.0
-    for piece in (span[i : i + PIECE] for i in range(0, len(span), PIECE)):
-        own: Counter[str] = Counter()
-        for i, letter in enumerate(piece):
-            share = 2**-ANY
-            for n in range(min(i, ORDER) + 1):
-                last = piece[i - n : i]
-                seen = count(last) + own[last] - 1 if n else len(known) + i
-                if not seen:
-                    break
-                prior = 4 if n else 20
-                share = (count(last + letter) + own[last + letter] + prior * share) / (seen + prior)
-            own.update(piece[i - n : i + 1] for n in range(min(i, ORDER) + 1))
-            bits -= math.log2(share)
+    if span.upper() == span:
+        span = span.lower()
+    primed = zstandard.ZstdCompressionDict(known.encode("utf-8", "replace"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    compressor = zstandard.ZstdCompressor(dict_data=primed, compression_params=COMPRESSION)
+    leads = [known[i::LEADS].encode("utf-8", "replace") for i in range(LEADS)]
+    size = sum(len(compressor.compress(lead + span[i : i + PIECE].encode())) for lead in leads for i in range(0, len(span), PIECE))
+    size -= sum(len(compressor.compress(lead)) for lead in leads) * -(-len(span) // PIECE)
     letters = set(span)
-    return bits / len(span) / next((size for alphabet, size in ALPHABETS if letters <= alphabet), ANY)
+    return 8 * size / LEADS / len(span) / next((bits for alphabet, bits in ALPHABETS if letters <= alphabet), ANY)
+
+
+def is_novel(text: str, start: int, end: int) -> bool:
+    return novelty(text, start, end) >= (NOVEL_WORD if WORD.fullmatch(text, start, end) else NOVEL)
 
 
 def candidates(text: str) -> Iterator[tuple[int, int]]:
@@ -132,7 +141,7 @@ def novel_spans(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str,
             continue
         name = NAME.match(text, start, end)
         for at in (start, name.end()) if name else (start,):
-            if end - at >= LEAST and LETTER.search(text, at, end) and novelty(text, at, end) >= NOVEL:
+            if end - at >= LEAST and LETTER.search(text, at, end) and is_novel(text, at, end):
                 found.append(("novel", at, end))
                 break
     return found
