@@ -2,9 +2,12 @@
 
 import os
 import random
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tickwise.llm import hamming, inner_product, mixing, near_copies
 from tickwise.llm.components import connected_components
@@ -157,3 +160,40 @@ def test_pipeline_stages_keep_columns(spark):
         assert stage(spark, docs, folder).columns == docs.columns
     packed = corpus_pipeline.run(spark, folder)
     assert 0 < packed.select("doc_id").distinct().count() < docs.count()
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    import corpus_pipeline
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
+    # Names that the stages use themselves.
+    names = ["row", "document", "copies", "col", "order", "size", "words", "best", "excess", "score", "spans", "column_0", "hub", "signature"]
+    names += ["_row", "_order", "_copies", "_copy", "component_id", "component", "id", "toxic", "weight", "source_no", "target"]
+    docs = docs.withColumns({n: F.concat(F.lit(n), F.col("doc_id").cast("string")) for n in names})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, folder)
+        assert found.columns == docs.columns, name
+        own = [F.col(n) == F.concat(F.lit(n), F.col("doc_id").cast("string")) for n in names]
+        assert found.count() and found.filter(~reduce(and_, own)).count() == 0, name
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
+    assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_large_group_of_differing_near_copies(spark):
+    rng = random.Random(9)
+    base = [f"w{rng.randrange(5000)}" for _ in range(300)]
+
+    def edited(words, n):
+        words = list(words)
+        for at in rng.sample(range(len(words)), n):
+            words[at] = f"x{rng.randrange(10**6)}"
+        return " ".join(words)
+
+    # Copies of one text that all differ, most of them unlike each other; some are too far off.
+    texts = [edited(base, 5) for _ in range(250)] + [edited(base, 20) for _ in range(50)] + [" ".join(base)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string").repartition(4)
+    sets = [set(zip(*(t.split()[i:] for i in range(5)))) for t in texts]
+    links = [(a, b) for a in range(len(sets)) for b in range(a) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    found = {r.doc_id: r.component_id for r in near_copies.near_copy_groups(docs).collect()}
+    assert found == groups(links, range(len(texts))) and len(set(found.values())) > 40

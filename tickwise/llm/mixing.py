@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.tables import numbered, table, written
+from tickwise.llm.tables import numbered, own_rows, table, written
 
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
@@ -125,14 +125,10 @@ def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, sh
 
     Every row is a document of its own, also if it has no doc_id or shares it.
     """
-    own = {"_row": F.monotonically_increasing_id(), "_order": F.xxhash64("doc_id", "text")}
-    rows = written(documents.withColumns(own), "mixing_documents")
-    copies = mix_rates(rows, weights, share, "_row", "_order").select("_row", F.col("copies").alias("_copies"))
-    return (
-        rows.join(copies.filter("_copies > 0"), "_row")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .select(*documents.columns)
-    )
+    rows = own_rows(documents, "mixing_documents")
+    read = rows.select("row", F.xxhash64("document.doc_id", "document.text").alias("order"), "document.text", "document.source")
+    copies = mix_rates(read, weights, share, "row", "order").filter("copies > 0").select("row", "copies")
+    return rows.join(copies, "row").select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("document.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

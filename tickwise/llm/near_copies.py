@@ -7,6 +7,10 @@ subset of parts of a certain number), and only sets that share one are compared.
 
 With more parts than needed, as many signatures of each set can go.  Those that
 most sets share go: they stem from passages that many texts quote, or are empty.
+
+Large groups of near copies mostly derive from one text, which then shares more
+signatures with others than they share among themselves.  Each set is compared with
+such a hub first; after that, only sets that no links connect yet are compared.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tickwise.llm.components import connected_components
-from tickwise.llm.tables import table, written
+from tickwise.llm.tables import own_rows, table, written
 
 # Odd 64-bit multipliers.
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
@@ -159,15 +163,17 @@ def document_signatures(documents: DataFrame, width: int, percent: int) -> DataF
 
 def shared_signatures(signatures: DataFrame) -> DataFrame:
     """What is left to compare: (signature, doc_id) of signatures that several sets share,
-    without the ``spare`` most frequent ones of each set."""
+    without the ``spare`` most frequent ones of each set.  ``weight`` tells how many
+    other sets a set shares them with, each counted as often as it does."""
     same = Window.partitionBy("signature")
-    band = Window.partitionBy("doc_id", F.col("signature").bitwiseAND(1)).orderBy(F.col("sets").desc(), "signature")
+    own = Window.partitionBy("doc_id", F.col("signature").bitwiseAND(1))
+    band = own.orderBy(F.col("sets").desc(), "signature")
     return (
         signatures.withColumn("sets", F.count(F.lit(1)).over(same))
         .filter("sets > 1")
         .withColumn("place", F.row_number().over(band))
         .filter("place > spare")
-        .select("signature", "doc_id")
+        .select("signature", "doc_id", F.sum("sets").over(own).alias("weight"))
     )
 
 
@@ -205,19 +211,19 @@ def near_copy_groups(documents: DataFrame, width: int = 5, percent: int = 80) ->
     first = known.groupBy(*key).agg(F.min("doc_id").alias("b"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     equal = written(known.select("doc_id", *key).join(first, key).select(F.col("doc_id").alias("a"), "b"), "equal_sets")
 
-    # The smallest of the sets that share a signature is their hub.
+    # Of the sets that share a signature, the one of the greatest weight is their hub.
     same = Window.partitionBy("signature")
     shared = written(
         shared_signatures(document_signatures(documents, width, percent))
-        .withColumns({"hub": F.min("doc_id").over(same), "last": F.max("doc_id").over(same)})
-        .filter("hub != last")
-        .drop("last"),
+        .withColumns({"hub": F.max(F.struct("weight", "doc_id")).over(same), "least": F.min("doc_id").over(same), "last": F.max("doc_id").over(same)})
+        .filter("least != last")
+        .select("signature", "doc_id", "hub"),
         "shared_signatures",
     )
     texts = written(documents.select("doc_id", "text").join(shared.select("doc_id").distinct(), "doc_id"), "candidate_texts")
 
     # One hub for each set first: that joins most groups of near copies.
-    hubs = shared.filter("doc_id != hub").groupBy(F.col("doc_id").alias("a")).agg(F.min("hub").alias("b"))
+    hubs = shared.filter("doc_id != hub.doc_id").groupBy(F.col("doc_id").alias("a")).agg(F.max("hub")["doc_id"].alias("b"))
     links = equal.unionByName(similar_pairs(hubs, texts, width, percent))
     groups = written(connected_components(links), "groups")
 
@@ -225,7 +231,15 @@ def near_copy_groups(documents: DataFrame, width: int = 5, percent: int = 80) ->
     grouped = shared.join(groups, F.col("doc_id") == F.col("id"), "left").select(
         "signature", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
-    open_ones = grouped.groupBy("signature").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).filter("_a != _b")
+    # Signatures of the very same sets lead to the same pairs, so one of them is enough.
+    total = lambda seed: F.sum(F.xxhash64("doc_id", F.lit(seed)).cast("decimal(20,0)"))
+    open_ones = (
+        grouped.groupBy("signature")
+        .agg(F.min("component").alias("_a"), F.max("component").alias("_b"), total(1).alias("_sets"), total(2).alias("_same"))
+        .filter("_a != _b")
+        .groupBy("_sets", "_same")
+        .agg(F.min("signature").alias("signature"))
+    )
     rest = written(
         grouped.join(open_ones.select("signature"), "signature").join(known.select("doc_id", "n_shingles", *ODD), "doc_id"),
         "open_signatures",
@@ -252,12 +266,12 @@ def drop_near_copies(documents: DataFrame, width: int = 5, percent: int = 80) ->
     Every row is a document of its own, also if it has no doc_id or shares it.
     Documents without words all stay.
     """
-    rows = written(documents.withColumn("_row", F.monotonically_increasing_id()), "near_copy_documents")
-    groups = near_copy_groups(rows.select(F.col("_row").alias("doc_id"), "text"), width, percent)
-    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
-    kept = members.groupBy("component_id").agg(first.alias("_row")).select("_row")
-    return rows.join(kept, "_row", "left_semi").select(*documents.columns)
+    rows = own_rows(documents, "near_copy_documents")
+    groups = near_copy_groups(rows.select(F.col("row").alias("doc_id"), "document.text"), width, percent)
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "document.doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    kept = members.groupBy("component_id").agg(first.alias("row")).select("row")
+    return rows.join(kept, "row", "left_semi").select("document.*")
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

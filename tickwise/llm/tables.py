@@ -26,6 +26,14 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def own_rows(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as ``row``, a number of each row's own, and ``document``, all its columns.
+
+    Whatever a step adds stands beside the columns of ``df``, so equal names don't clash.
+    """
+    return written(df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), job)
+
+
 def numbered(df: DataFrame, keys: list[str], order: list[str], name: str, chunks: int = 256) -> DataFrame:
     """Number the rows of each group of ``keys`` from 0, in the column ``name``.
 

@@ -125,10 +125,13 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, learn: Column, per_
         .join(sample, "doc_id")
         .dropDuplicates(["doc_id"])
         .withColumn("_words", words)
-        .withColumns({"_a": least(1), "_b": least(2)})
-        .dropDuplicates(["toxic", "_a"])
-        .dropDuplicates(["toxic", "_b"])
-        .select("doc_id", "text", "toxic")
+        .select("toxic", least(1).alias("a"), F.struct("doc_id", "text", least(2).alias("b")).alias("row"))
+        # The smallest row stays, so that reruns learn the same.
+        .groupBy("toxic", "a")
+        .agg(F.min("row").alias("row"))
+        .groupBy("toxic", "row.b")
+        .agg(F.min("row").alias("row"))
+        .select("row.doc_id", "row.text", "toxic")
     )
 
 
@@ -237,6 +240,13 @@ def score_texts(documents: DataFrame, model: ToxicityModel, keep_text: bool = Fa
     return documents.select(*dict.fromkeys([*kept, "text"])).mapInArrow(scored, schema)
 
 
+def drop_toxic(documents: DataFrame, model: ToxicityModel, least: float = 0.5) -> DataFrame:
+    """The documents that score below ``least``, with all their columns as they were."""
+    names = {c: c if c == "text" else f"column_{i}" for i, c in enumerate(documents.columns)}
+    scored = score_texts(documents.select(*[F.col(c).alias(n) for c, n in names.items()]), model, keep_text=True)
+    return scored.filter(F.col("score") < least).select(*[F.col(n).alias(c) for c, n in names.items()])
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score all ``documents``; a fifth of them, by a checksum of doc_id, is never learned from."""
     documents, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
