@@ -16,13 +16,12 @@ from tickwise.llm.near_copies import drop_near_copies
 from tickwise.llm.packing import pack_documents
 from tickwise.llm.secrets import redact_secrets
 from tickwise.llm.tables import table, written
-from tickwise.llm.toxicity import fit_toxicity, score_texts
+from tickwise.llm.toxicity import drop_toxic, fit_toxicity
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below a half; the scores are learned from ``labels``."""
-    model = fit_toxicity(docs, table(spark, sf_dir, "labels"))
-    return score_texts(docs, model, keep_text=True).filter("score < 0.5").select(*docs.columns)
+    return drop_toxic(docs, fit_toxicity(docs, table(spark, sf_dir, "labels")))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
