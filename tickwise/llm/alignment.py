@@ -25,14 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType
 
-from tickwise.llm.tables import table, written
+from tickwise.llm.tables import sliced, table, written
 from tickwise.llm.tokens import TextEncoder, byte_letters
 
 # Before spaces that follow something else: no piece has a space after its first other character.
 CUT = re.compile(r"(?<=[^ ])(?= )")
-BATCH = 1_000_000  # characters whose tokens are joined together; one text may be longer
+BATCH = 300_000  # characters whose tokens are joined together; one text may be longer
 WORDS = 200_000  # words whose tokens a worker remembers, on each side
-DISTINCT = 1_000_000  # pairs that a task counts before it passes them on
+DISTINCT = 500_000  # pairs that a task counts before it passes them on
 FREQUENT = 1 << 19  # most pairs whose counts every task gets
 
 
@@ -190,7 +190,7 @@ def pair_counts(aligned: DataFrame, second_size: int) -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = pa.table({"pair": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
-        for batch in batches:
+        for batch in sliced(batches):
             pairs = pc.list_flatten(batch.column("links"))
             found = pa.table({"pair": pairs}).group_by("pair").aggregate([([], "count_all")]).rename_columns(["pair", "n"])
             total = pa.concat_tables([total, found]).group_by("pair").aggregate([("n", "sum")]).rename_columns(["pair", "n"])
@@ -220,7 +220,7 @@ def link_scores(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, best = shared.value
-        for batch in batches:
+        for batch in sliced(batches):
             links = pc.list_flatten(batch.column("links")).to_numpy()
             rows = pc.list_parent_indices(batch.column("links")).to_numpy()
             at = np.minimum(np.searchsorted(pairs, links), max(len(pairs) - 1, 0))
