@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tickwise.llm.components import connected_components
-from tickwise.llm.tables import own_rows, table, written
+from tickwise.llm.tables import free_shuffles, own_rows, table, written
 
 # Odd 64-bit multipliers.
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
@@ -220,6 +220,7 @@ def near_copy_groups(documents: DataFrame, width: int = 5, percent: int = 80) ->
         .select("signature", "doc_id", "hub"),
         "shared_signatures",
     )
+    free_shuffles(documents.sparkSession)  # of all signatures, the most that any step here shuffles
     texts = written(documents.select("doc_id", "text").join(shared.select("doc_id").distinct(), "doc_id"), "candidate_texts")
 
     # One hub for each set first: that joins most groups of near copies.
