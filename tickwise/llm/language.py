@@ -9,6 +9,7 @@ the whole parse, and many pieces of text take a step at once.
 
 from __future__ import annotations
 
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,8 +23,6 @@ from pyspark.sql.types import DoubleType, StringType
 from tickwise.llm.tables import table
 
 UNKNOWN = "und"
-SAMPLE_CHARS = 20_000
-SAMPLE_TEXTS = 100
 PIECE = 512
 NEW = np.int32(1 << 30)  # added to a state: a phrase ended before this letter
 
@@ -69,42 +68,38 @@ class LanguageModel:
     parsers: dict[str, np.ndarray]
 
     def symbols(self) -> np.ndarray:
-        """The symbol of every character of the basic plane."""
-        out = np.zeros(1 << 16, np.uint8)
-        for code in range(1 << 16):
-            if chr(code).isalpha():
-                out[code] = self.letters.get(chr(code), 1)
+        """The symbol of every character."""
+        out = np.fromiter(map(str.isalpha, map(chr, range(sys.maxunicode + 1))), np.uint8)
+        for letter, symbol in self.letters.items():
+            out[ord(letter)] = symbol
         return out
 
 
 def as_symbols(text: str, symbols: np.ndarray) -> np.ndarray:
     """A text's letters as symbols; other characters in a row are one 0."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), "<u4")
-    out = symbols[np.minimum(codes, len(symbols) - 1)]
-    out[codes >= len(symbols)] = 1
+    out = symbols[codes]
     return out[(out != 0) | (np.roll(out, 1) != 0)]
 
 
-def fit_languages(documents: DataFrame, learn: Column | None = None) -> LanguageModel:
-    """Learn from a sample: of each value of ``lang``, the ``SAMPLE_TEXTS`` texts with
-    the least hash of doc_id, up to ``SAMPLE_CHARS`` letters in all."""
+def fit_languages(documents: DataFrame, learn: Column | None = None, texts: int = 100, chars: int = 20_000) -> LanguageModel:
+    """Learn from a bounded sample: of each value of ``lang``, the ``texts`` texts with a letter that have
+    the least hash of doc_id, and of those up to ``chars`` characters in all."""
     has_letter = F.coalesce(F.col("text"), F.lit("")).rlike(r"\p{L}")
-    labelled = documents.filter((F.lit(True) if learn is None else learn) & F.col("lang").isNotNull())
+    labelled = documents.filter((F.lit(True) if learn is None else learn) & F.col("lang").isNotNull() & has_letter)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "lang").withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= SAMPLE_TEXTS)
-    sample = (
-        labelled.filter(has_letter)
-        .join(F.broadcast(chosen.select("doc_id", "_n")), "doc_id")
-        .select("lang", "_n", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    chosen = labelled.select("doc_id", "lang").withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= texts)
+    sample = labelled.join(F.broadcast(chosen.select("doc_id", "_n")), "doc_id").select(
+        "lang", "_n", F.substring("text", 1, chars).alias("text")
     )
-    texts: dict[str, list[str]] = {}
+    found: dict[str, list[str]] = {}
     for row in sorted(sample.collect(), key=lambda r: (r["lang"], r["_n"], r["text"])):
-        texts.setdefault(row["lang"], []).append(row["text"].lower())
-    each = SAMPLE_CHARS // SAMPLE_TEXTS
+        found.setdefault(row["lang"], []).append(row["text"].lower())
+    each = chars // texts
     # All texts have their say: first their starts, then what follows.
     joined = {
-        lang: " ".join(t[at : at + each] for at in range(0, max(map(len, of)), each) for t in of if t[at:])[:SAMPLE_CHARS]
-        for lang, of in texts.items()
+        lang: " ".join(t[at : at + each] for at in range(0, max(map(len, of)), each) for t in of if t[at:])[:chars]
+        for lang, of in found.items()
     }
     common = Counter(c for t in joined.values() for c in t if c.isalpha()).most_common(250)
     model = LanguageModel({c: i for i, (c, _) in enumerate(common, 2)}, {})
