@@ -92,6 +92,13 @@ def test_largest_products_are_exact(spark):
     assert inner_product.largest_products(df.limit(0)).count() == 0
 
 
+def test_products_beyond_64_bits_are_errors():
+    large = np.array([2.0**40, 3.0])
+    assert inner_product.products(np.array([2.0**20, 1.0]), large[None]).tolist() == [2**60 + 3]
+    with pytest.raises(OverflowError):
+        inner_product.products(large, large[None])
+
+
 def test_near_vectors_recall(spark):
     df, valid = vectors(spark)
     valid = {i: v for i, v in valid.items() if v.any()}

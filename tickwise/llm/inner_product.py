@@ -19,7 +19,6 @@ from tickwise.llm.vectors import bounded_sample, matrix, nearest_first, valid_ve
 
 PIVOTS = 24
 RING_ROWS = 256
-LARGEST = 2**63 - 1
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -40,12 +39,11 @@ def spread_pivots(sample: np.ndarray, count: int) -> np.ndarray:
 
 
 def products(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Exact inner products of whole numbers; those beyond 64 bits are cut to the largest."""
+    """Exact inner products of whole numbers; one beyond 64 bits raises an OverflowError."""
     if np.abs(vectors).max(initial=0) * np.abs(query).sum() < 2**53:
         return (vectors @ query).astype(np.int64)
     whole = [int(x) for x in query]
-    exact = [sum(a * int(b) for a, b in zip(whole, v, strict=True)) for v in vectors]
-    return np.array([max(-LARGEST - 1, min(LARGEST, x)) for x in exact], np.int64)
+    return np.array([sum(a * int(b) for a, b in zip(whole, v, strict=True)) for v in vectors], np.int64)
 
 
 class PivotIndex:
