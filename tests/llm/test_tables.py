@@ -204,3 +204,18 @@ def test_large_group_of_differing_near_copies(spark):
     links = [(a, b) for a in range(len(sets)) for b in range(a) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
     found = {r.doc_id: r.component_id for r in near_copies.near_copy_groups(docs).collect()}
     assert found == groups(links, range(len(texts))) and len(set(found.values())) > 40
+
+
+def test_signatures_of_all_sets_are_shuffled_once_and_freed(spark, monkeypatch):
+    steps, write = [], near_copies.written
+
+    def noted(df, job, *options):
+        steps.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, job, *options)
+
+    monkeypatch.setattr(near_copies, "written", noted)
+    monkeypatch.setattr(near_copies, "free_shuffles", lambda _: steps.append("free"))
+    docs = spark.createDataFrame([(i, f"a b c d e f g {i % 3}") for i in range(9)], "doc_id bigint, text string")
+    assert near_copies.near_copy_groups(docs).select("component_id").distinct().count() == 3
+    at = next(i for i, plan in enumerate(steps) if "hashpartitioning(signature" in plan)
+    assert steps[at].count("Exchange hashpartitioning") == 1 and steps[at + 1] == "free"

@@ -161,17 +161,19 @@ def document_signatures(documents: DataFrame, width: int, percent: int) -> DataF
     return documents.select("doc_id", "text").mapInArrow(signatures, SIGNATURES)
 
 
-def shared_signatures(signatures: DataFrame) -> DataFrame:
-    """What is left to compare: (signature, doc_id) of signatures that several sets share,
-    without the ``spare`` most frequent ones of each set.  ``weight`` tells how many
-    other sets a set shares them with, each counted as often as it does."""
-    same = Window.partitionBy("signature")
+def repeated_signatures(signatures: DataFrame) -> DataFrame:
+    """The signatures that several sets share, with the number of these ``sets``."""
+    return signatures.withColumn("sets", F.count(F.lit(1)).over(Window.partitionBy("signature"))).filter("sets > 1")
+
+
+def shared_signatures(repeated: DataFrame) -> DataFrame:
+    """What is left to compare: (signature, doc_id) of repeated signatures, without the
+    ``spare`` most frequent ones of each set.  ``weight`` tells how many other sets a
+    set shares them with, each counted as often as it does."""
     own = Window.partitionBy("doc_id", F.col("signature").bitwiseAND(1))
     band = own.orderBy(F.col("sets").desc(), "signature")
     return (
-        signatures.withColumn("sets", F.count(F.lit(1)).over(same))
-        .filter("sets > 1")
-        .withColumn("place", F.row_number().over(band))
+        repeated.withColumn("place", F.row_number().over(band))
         .filter("place > spare")
         .select("signature", "doc_id", F.sum("sets").over(own).alias("weight"))
     )
@@ -211,17 +213,21 @@ def near_copy_groups(documents: DataFrame, width: int = 5, percent: int = 80) ->
     first = known.groupBy(*key).agg(F.min("doc_id").alias("b"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     equal = written(known.select("doc_id", *key).join(first, key).select(F.col("doc_id").alias("a"), "b"), "equal_sets")
 
+    repeated = written(repeated_signatures(document_signatures(documents, width, percent)), "repeated_signatures")
+    free_shuffles(documents.sparkSession)  # of all signatures, the most that any step here shuffles
+
     # Of the sets that share a signature, the one of the greatest weight is their hub.
     same = Window.partitionBy("signature")
     shared = written(
-        shared_signatures(document_signatures(documents, width, percent))
+        shared_signatures(repeated)
         .withColumns({"hub": F.max(F.struct("weight", "doc_id")).over(same), "least": F.min("doc_id").over(same), "last": F.max("doc_id").over(same)})
         .filter("least != last")
         .select("signature", "doc_id", "hub"),
         "shared_signatures",
     )
-    free_shuffles(documents.sparkSession)  # of all signatures, the most that any step here shuffles
-    texts = written(documents.select("doc_id", "text").join(shared.select("doc_id").distinct(), "doc_id"), "candidate_texts")
+    free_shuffles(documents.sparkSession)  # before texts are joined
+    texts = written(documents.select("doc_id", "text").join(shared.select("doc_id").distinct(), "doc_id"), "candidate_texts", "zstd")
+    free_shuffles(documents.sparkSession)  # of whole texts
 
     # One hub for each set first: that joins most groups of near copies.
     hubs = shared.filter("doc_id != hub.doc_id").groupBy(F.col("doc_id").alias("a")).agg(F.max("hub")["doc_id"].alias("b"))

@@ -17,15 +17,16 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
-def written(df: DataFrame, job: str) -> DataFrame:
+def written(df: DataFrame, job: str, compression: str | None = None) -> DataFrame:
     """``df`` written once to the cluster's shared folder and read back.
 
     Cuts the lineage after an expensive step, so that later passes, retries and
-    lost executors read files instead of computing it again.
+    lost executors read files instead of computing it again.  ``compression`` is a
+    Parquet codec; whole texts take much less space with zstd than by default.
     """
     spark = df.sparkSession
     path = run_folder(spark, job)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -50,7 +51,7 @@ def own_rows(df: DataFrame, job: str) -> DataFrame:
 
     Whatever a step adds stands beside the columns of ``df``, so equal names don't clash.
     """
-    return written(df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), job)
+    return written(df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), job, "zstd")
 
 
 def numbered(df: DataFrame, keys: list[str], order: list[str], name: str, chunks: int = 256) -> DataFrame:
