@@ -178,3 +178,17 @@ def test_token_alignment(spark, documents, texts):
     same_rows(found.select(*columns).collect(), rows)
     assert counts.count() == len(times)
     assert alignment.align_tokens(documents.limit(0), BYTES, PIECES)[0].count() == 0
+
+
+@pytest.mark.parametrize("frequent", [1, 4, 1 << 19])
+def test_links_are_counted_without_python_workers(spark, monkeypatch, frequent):
+    monkeypatch.setattr(alignment, "written", lambda df, job: df)
+    monkeypatch.setattr(alignment, "FREQUENT", frequent)
+    # Pairs of a second vocabulary of ten tokens.
+    links = {0: [11, 11, 21, 32], 1: [11, 32, 42], 2: [], 3: [53]}
+    aligned = spark.createDataFrame([*links.items()], "row bigint, links array<bigint>")
+    counts = alignment.pair_counts(aligned, 10)
+    same_rows(counts.collect(), [(11, 3, True), (21, 1, False), (32, 2, True), (42, 1, False), (53, 1, True)])
+    scores = alignment.link_scores(aligned, counts)
+    same_rows(scores.select("row", "n_best", "count_sum").collect(), [(0, 3, 9), (1, 2, 6), (2, 0, 0), (3, 1, 1)])
+    assert "InArrow" not in scores._jdf.queryExecution().executedPlan().toString()

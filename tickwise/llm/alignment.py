@@ -25,14 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType
 
-from tickwise.llm.tables import sliced, table, written
+from tickwise.llm.tables import table, written
 from tickwise.llm.tokens import TextEncoder, byte_letters
 
 # Before spaces that follow something else: no piece has a space after its first other character.
 CUT = re.compile(r"(?<=[^ ])(?= )")
 BATCH = 300_000  # characters whose tokens are joined together; one text may be longer
 WORDS = 200_000  # words whose tokens a worker remembers, on each side
-DISTINCT = 500_000  # pairs that a task counts before it passes them on
 FREQUENT = 1 << 19  # most pairs whose counts every task gets
 
 
@@ -187,19 +186,7 @@ def aligned_texts(documents: DataFrame, byte_path: str, piece_path: str) -> Data
 
 def pair_counts(aligned: DataFrame, second_size: int) -> DataFrame:
     """``n``, how often each pair is linked, and whether that is the most for its second token (``best``)."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = pa.table({"pair": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
-        for batch in sliced(batches):
-            pairs = pc.list_flatten(batch.column("links"))
-            found = pa.table({"pair": pairs}).group_by("pair").aggregate([([], "count_all")]).rename_columns(["pair", "n"])
-            total = pa.concat_tables([total, found]).group_by("pair").aggregate([("n", "sum")]).rename_columns(["pair", "n"])
-            if total.num_rows > DISTINCT:
-                yield from total.to_batches()
-                total = total.slice(0, 0)
-        yield from total.to_batches()
-
-    counts = aligned.select("links").mapInArrow(counted, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    counts = aligned.select(F.explode("links").alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("n"))
     counts = written(counts.withColumn("b", F.col("pair") % second_size), "token_pairs")
     # One row for each token of the second vocabulary.
     most = counts.groupBy("b").agg(F.max("n").alias("most"))
@@ -213,44 +200,24 @@ def link_scores(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     gets their counts.  Links of other pairs are joined with theirs; none of these is
     frequent enough to fill a task.
     """
-    spark = aligned.sparkSession
     total = counts.agg(F.sum("n")).first()[0] or 0
-    frequent = counts.filter(F.col("n") > total / FREQUENT).orderBy("pair").toArrow()
-    shared = spark.sparkContext.broadcast([frequent[c].to_numpy() for c in ("pair", "n", "best")])
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, n, best = shared.value
-        for batch in sliced(batches):
-            links = pc.list_flatten(batch.column("links")).to_numpy()
-            rows = pc.list_parent_indices(batch.column("links")).to_numpy()
-            at = np.minimum(np.searchsorted(pairs, links), max(len(pairs) - 1, 0))
-            known = pairs[at] == links if len(pairs) else np.zeros(len(links), bool)
-            ends = np.searchsorted(rows, np.arange(batch.num_rows + 1))
-            sums = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[ends])
-            own = batch.column("row")
-            rest = pa.array(rows[~known])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.concat_arrays([own, own.take(rest)]),
-                    pa.concat_arrays([pa.nulls(len(own), pa.int64()), pa.array(links[~known])]),
-                    pa.concat_arrays([pa.array(sums(np.where(known, best[at], 0)) if len(pairs) else np.zeros(len(own), np.int64)), pa.nulls(len(rest), pa.int64())]),
-                    pa.concat_arrays([pa.array(sums(np.where(known, n[at], 0)) if len(pairs) else np.zeros(len(own), np.int64)), pa.nulls(len(rest), pa.int64())]),
-                ],
-                ["row", "pair", "n_best", "count_sum"],
-            )
-
+    frequent = counts.filter(F.col("n") > total / FREQUENT)
+    links = aligned.select("row", F.explode_outer("links").alias("pair")).join(F.broadcast(frequent), "pair", "left")
+    # For each text, a row without a pair for all frequent ones together and one for each other pair.
     scores = written(
-        aligned.select("row", "links").mapInArrow(scored, "row bigint, pair bigint, n_best bigint, count_sum bigint"), "link_scores"
+        links.groupBy("row", F.when(F.col("n").isNull(), F.col("pair")).alias("pair")).agg(
+            F.count(F.lit(1)).alias("times"), F.sum(F.col("best").cast("bigint")).alias("n_best"), F.sum("n").alias("count_sum")
+        ),
+        "link_scores",
     )
     rare = (
-        scores.filter("pair is not null")
-        .groupBy("row", "pair")
-        .agg(F.count(F.lit(1)).alias("times"))
+        scores.select("row", "pair", "times")
         .join(counts, "pair")
         .select("row", (F.col("times") * F.col("best").cast("bigint")).alias("n_best"), (F.col("times") * F.col("n")).alias("count_sum"))
     )
-    parts = scores.filter("pair is null").drop("pair").unionByName(rare)
-    return parts.groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
+    parts = scores.filter("pair is null").select("row", "n_best", "count_sum").unionByName(rare)
+    total_of = lambda name: F.coalesce(F.sum(name), F.lit(0)).alias(name)
+    return parts.groupBy("row").agg(total_of("n_best"), total_of("count_sum"))
 
 
 def align_tokens(documents: DataFrame, byte_path: str, piece_path: str) -> tuple[DataFrame, DataFrame]:

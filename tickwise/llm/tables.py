@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import gc
 import os
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,12 +38,6 @@ def free_shuffles(spark: SparkSession) -> None:
     spark.sparkContext._jvm.System.gc()
 
 
-def sliced(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, for steps that take a multiple of a batch's memory."""
-    for batch in batches:
-        yield from (batch.slice(i, rows) for i in range(0, batch.num_rows, rows))
-
-
 def own_rows(df: DataFrame, job: str) -> DataFrame:
     """``df`` written as ``row``, a number of each row's own, and ``document``, all its columns.
 
