@@ -219,3 +219,16 @@ def test_signatures_of_all_sets_are_shuffled_once_and_freed(spark, monkeypatch):
     assert near_copies.near_copy_groups(docs).select("component_id").distinct().count() == 3
     at = next(i for i, plan in enumerate(steps) if "hashpartitioning(signature" in plan)
     assert steps[at].count("Exchange hashpartitioning") == 1 and steps[at + 1] == "free"
+
+
+def test_sets_that_share_many_signatures_are_paired_about_once(spark):
+    rng = random.Random(5)
+    own = {i: set(rng.sample(range(300), 120)) if i % 5 else {i} for i in range(40)}
+    rows = [(i, i % 7, s) for i, found in own.items() for s in [*found, min(found)]]
+    signatures = spark.createDataFrame(rows, "doc_id bigint, component bigint, signature bigint")
+    rest = near_copies.with_earlier(signatures, ["doc_id", "component"])
+    rest = rest.selectExpr("*", "100L as n_shingles", *(f"0L as {c}" for c in near_copies.ODD))
+    found = [tuple(r) for r in near_copies.open_pairs(rest, 80).collect()]
+    expected = {(a, b) for a in own for b in own if a > b and a % 7 != b % 7 and own[a] & own[b]}
+    assert set(found) == expected
+    assert len(found) < 1.5 * len(expected)  # they share 48 signatures on average

@@ -10,7 +10,8 @@ most sets share go: they stem from passages that many texts quote, or are empty.
 
 Large groups of near copies mostly derive from one text, which then shares more
 signatures with others than they share among themselves.  Each set is compared with
-such a hub first; after that, only sets that no links connect yet are compared.
+such a hub first; after that, only sets that no links connect yet are compared, once
+for all signatures that they share.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from tickwise.llm.tables import free_shuffles, own_rows, table, written
 # Odd 64-bit multipliers.
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 SUBSET = 3
+# Sets that are almost similar share many signatures.  Each row remembers this many that come before its own.
+EARLIER = 16
 
 # Columns of 64 bits that hold, for 512 parts of all shingles, whether a set has an odd number of each.
 ODD = [f"odd_{i}" for i in range(8)]
@@ -119,6 +122,34 @@ def may_be_similar(percent: int) -> Column:
     return differ * (100 + percent) <= (F.col("a.n_shingles") + F.col("b.n_shingles")) * (100 - percent)
 
 
+def open_pairs(rest: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that share a signature but no component, and can be similar.
+
+    ``rest`` has a row for each signature of a document.  The first signature that two
+    documents share makes a pair; later ones make it again only if none of the last
+    ``EARLIER`` signatures of both is shared, so few pairs are made twice.
+    """
+    one_pair = (F.col("a.signature") == F.col("b.signature")) & (F.col("a.doc_id") > F.col("b.doc_id"))
+    new = may_be_similar(percent) & ~F.arrays_overlap("a.earlier", "b.earlier")
+    return (
+        rest.alias("a")
+        .join(rest.alias("b"), one_pair & (F.col("a.component") != F.col("b.component")) & new)
+        .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
+    )
+
+
+def with_earlier(signatures: DataFrame, columns: list[str]) -> DataFrame:
+    """One row for each distinct signature of the documents that ``columns`` tell apart,
+    with the ``EARLIER`` ones before it in ascending order."""
+    start, length = F.greatest(F.col("place") - EARLIER + 1, F.lit(1)), F.least("place", F.lit(EARLIER))
+    return (
+        signatures.groupBy(*columns)
+        .agg(F.sort_array(F.collect_set("signature")).alias("all"))
+        .select(*columns, "all", F.posexplode("all").alias("place", "signature"))
+        .select(*columns, "signature", F.slice("all", start, length).alias("earlier"))
+    )
+
+
 def document_sets(documents: DataFrame, width: int) -> DataFrame:
     """Each document's number of shingles, the key of its set and its odd parts."""
 
@@ -248,17 +279,11 @@ def near_copy_groups(documents: DataFrame, width: int = 5, percent: int = 80) ->
         .agg(F.min("signature").alias("signature"))
     )
     rest = written(
-        grouped.join(open_ones.select("signature"), "signature").join(known.select("doc_id", "n_shingles", *ODD), "doc_id"),
+        with_earlier(grouped.join(open_ones.select("signature"), "signature"), ["doc_id", "component"])
+        .join(known.select("doc_id", "n_shingles", *ODD), "doc_id"),
         "open_signatures",
     )
-    one_pair = (F.col("a.signature") == F.col("b.signature")) & (F.col("a.doc_id") > F.col("b.doc_id"))
-    pairs = (
-        rest.alias("a")
-        .join(rest.alias("b"), one_pair & (F.col("a.component") != F.col("b.component")) & may_be_similar(percent))
-        .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
-        .distinct()
-    )
-    more = similar_pairs(pairs, texts, width, percent)
+    more = similar_pairs(open_pairs(rest, percent).distinct(), texts, width, percent)
     stars = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
     groups = connected_components(stars.unionByName(more))
     return (
