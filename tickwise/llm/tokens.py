@@ -16,6 +16,8 @@ from functools import lru_cache
 CUT = re.compile(r"(?<=\S)(?=[ \n])")
 # Up to here, letters are single characters in normal form C and keep it in lower case.
 LAST_LATIN = "ɏ"
+# After letters, these start a part of their own in every vocabulary; ' and _ may not.
+SYMBOLS = "!\"#$%&()*+,-./:;<=>?@[\\]^`{|}~"
 
 
 def byte_letters() -> dict[int, str]:
@@ -54,21 +56,25 @@ class TextEncoder(dict):
         if self.keeps_space and word[-1].isspace():
             return None  # the next cut would be inside white space
         lead = word[0] if self.keeps_space and word[0] in " \n" else ""
-        end = word[-1] if word[-1] in ".," else ""
-        letters = word[len(lead) : len(word) - len(end)]
+        letters = word[1:] if lead else word
+        end = ""
+        if letters[-1:] in SYMBOLS:
+            letters, whole = letters.rstrip(SYMBOLS), letters
+            end = whole[len(letters) :]
         if not self.keeps_space:
             letters = letters.lower()
-        if not letters.isalpha() or max(letters) > LAST_LATIN:
+        if not letters.isalpha() or not letters.isascii() and max(letters) > LAST_LATIN:
             found = self.whole(word)
-        elif end:  # parts of their own, as is a new line
+        elif end:
             found = self[lead + letters] + self[end]
         elif lead == "\n":
             found = self.new_line + self[letters]
         elif lead + letters != word:
             found = self[letters]
         else:
-            plain = word.encode().decode("latin-1").translate(self.letters)
-            found = array("I", [t.id for t in self.model.tokenize(plain)]).tobytes()
+            if not letters.isascii():
+                letters = letters.encode().decode("latin-1").translate(self.letters)
+            found = array("I", [t.id for t in self.model.tokenize(self.letters[32] + letters if lead else letters)]).tobytes()
         if len(self) < self.words:
             self[word] = found
         return found

@@ -54,14 +54,15 @@ class WaveletMatrix:
 
     def all(self) -> np.ndarray:
         """The whole sequence, from the lowest plane up."""
-        out = np.zeros(self.length, np.uint32)
+        out = np.zeros(self.length, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for level, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros), strict=True)):
-            ones = np.unpackbits(plane, count=self.length).astype(bool)
+            ones = np.unpackbits(plane, count=self.length).view(bool)
             above = np.empty_like(out)
+            out[zeros:] |= 1 << level
             above[~ones] = out[:zeros]
-            above[ones] = out[zeros:] | (1 << level)
+            above[ones] = out[zeros:]
             out = above
-        return out
+        return out.astype(np.uint32, copy=False)
 
     def _rank(self, level: int, place: int) -> int:
         """Set bits of a plane before ``place``."""
